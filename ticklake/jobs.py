@@ -7,18 +7,21 @@ only the tables it needs and returns a lazy DataFrame, except the loads, which
 write the warehouse and return their row counts.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.functions.markets import market_alias, market_id
+from ticklake.functions.markets import market_alias, market_id, markets_dim
 from ticklake.operators import bars as bar_ops
 from ticklake.operators import companies as company_ops
 from ticklake.operators import files as file_ops
 from ticklake.operators import indicators, lookup, names, quality, symbols
 from ticklake.operators import ticks as tick_ops
-from ticklake.plans import dashboard
+from ticklake.plans import dashboard, warehouse
 from ticklake.sources import manifest as manifest_ops
 from ticklake.sources import tables
+from ticklake.session import scratch_path
 from ticklake.sources.snapshots import read_snapshots as join_snapshots
 
 # Dashboard selections of the packaged queries.
@@ -122,7 +125,8 @@ def latest_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_listings(spark: SparkSession, folder: str) -> DataFrame:
-    return company_ops.feed_listings(read_snapshots(spark, folder))
+    listings = company_ops.feed_listings(read_snapshots(spark, folder))
+    return listings.select("feed", "symbol", "name", "ts", "pea", "kept")
 
 
 def merge_feeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,5 +323,66 @@ def dedup_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return quality.dedup_quotes(read_snapshots(spark, folder))
 
 
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    files = tables.snapshot_files(spark, folder)
+    manifest = manifest_ops.snapshot_manifest(files)
+    quotes = join_snapshots(manifest, tables.snapshot_quotes(spark, folder))
+    return quality.quality_report(
+        manifest_ops.audit_timestamps(files),
+        file_ops.unreadable_files(manifest, tables.snapshot_quotes(spark, folder)),
+        quotes,
+        names.audit_renames(quotes),
+    )
+
+
 def quarantine_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quarantine_quotes(read_snapshots(spark, folder))
+
+
+# -- warehouse loads -------------------------------------------------------------------------
+
+def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads every listed snapshot into a fresh warehouse in the shared folder; rows per table."""
+    root = scratch_path(spark, "warehouse")
+    return warehouse.load_warehouse(tables.snapshot_files(spark, folder), tables.snapshot_quotes(spark, folder), root)
+
+
+def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the files the earlier load's ledger lacks, over its company dimension; rebuilt bars."""
+    root = scratch_path(spark, "warehouse")
+    return warehouse.incremental_load(
+        tables.snapshot_files(spark, folder),
+        tables.snapshot_quotes(spark, folder),
+        tables.file_done(spark, folder),
+        tables.company_master(spark, folder),
+        root,
+    )
+
+
+# -- ad-hoc SQL ------------------------------------------------------------------------------
+
+# A dashboard-style ad-hoc query: traded days and average close per market for
+# one company name from a given date, with the values bound as parameters.
+EXAMPLE_SQL = """
+SELECT m.alias, c.name, count(*) AS days, avg(d.close) AS avg_close, sum(d.volume) AS volume
+FROM daystocks d
+JOIN companies c ON d.cid = c.id
+JOIN markets m ON c.mid = m.id
+WHERE c.name = :name AND d.date >= :since
+GROUP BY m.alias, c.name
+"""
+EXAMPLE_ARGS = {"name": "VALEXIA", "since": date(2021, 1, 1)}
+
+
+def sql_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the example ad-hoc SQL over companies, markets, ticks and bars built from the folder."""
+    quotes = read_snapshots(spark, folder)
+    built = company_ops.build_companies(quotes)
+    views = {
+        "companies": built,
+        "company_master": tables.company_master(spark, folder),
+        "markets": markets_dim(spark),
+        "stocks": tick_ops.build_ticks(quotes, built),
+        "daystocks": bar_ops.traded_bars(bar_ops.daily_bars(quotes, built)),
+    }
+    return dashboard.sql_query(spark, views, EXAMPLE_SQL, EXAMPLE_ARGS)

@@ -13,7 +13,7 @@ COMPANY_COLUMNS = ["id", "symbol", "name", "mid", "pea"]
 def feed_listings(quotes: DataFrame) -> DataFrame:
     """Latest listing of each symbol within each feed.
 
-    The name and time of the symbol's last quote in the feed; `kept` is false
+    The name, time and file of the symbol's last quote in the feed; `kept` is false
     when that name is missing, which removes the symbol from the feed. One
     partial+final aggregate; a hot symbol is combined map-side.
     """
@@ -27,6 +27,7 @@ def feed_listings(quotes: DataFrame) -> DataFrame:
         "symbol",
         F.col("last.name").alias("name"),
         F.col("last.ts").alias("ts"),
+        F.col("last.path").alias("path"),
         (F.col("feed") == PEA_FEED).alias("pea"),
         F.col("last.name").isNotNull().alias("kept"),
     )
@@ -52,10 +53,15 @@ def tag_listings(merged: DataFrame) -> DataFrame:
     )
 
 
+def build_companies_from_listings(listings: DataFrame) -> DataFrame:
+    """Company dimension from per-feed listings: merged by priority, dense ids in symbol order."""
+    tagged = tag_listings(merge_feeds(listings))
+    return number_rows(tagged, "symbol").select(*COMPANY_COLUMNS)
+
+
 def build_companies(quotes: DataFrame) -> DataFrame:
     """Company dimension from quotes: per-feed latest listing, merged by priority, dense ids by symbol."""
-    tagged = tag_listings(merge_feeds(feed_listings(quotes)))
-    return number_rows(tagged, "symbol").select(*COMPANY_COLUMNS)
+    return build_companies_from_listings(feed_listings(quotes))
 
 
 def companies_per_market(companies: DataFrame) -> DataFrame:

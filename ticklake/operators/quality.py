@@ -160,3 +160,47 @@ def quote_check_counts(quotes: DataFrame) -> DataFrame:
     }
     counts = quotes.agg(*[expr.alias(k) for k, expr in checks.items()])
     return counts.unpivot([], list(checks), "check", "count")
+
+
+FILE_CHECKS = {"malformed": "malformed_file", "unknown_feed": "unknown_feed", "year_mismatch": "year_mismatch"}
+REPORT_CHECKS = [
+    "malformed_file", "unknown_feed", "year_mismatch", "unreadable_file", "null_value", "index_mismatch",
+    "invalid_price", "non_positive_price", "negative_volume", "zero_volume", "lower_case_name", "bad_symbol",
+    "renamed_symbol", "repeated_quote",
+]
+
+
+def repeated_quotes(quotes: DataFrame) -> DataFrame:
+    """Number of quotes that repeat an earlier one on (ts, symbol, last, volume), as one row."""
+    groups = quotes.groupBy("ts", "symbol", "last", "volume").agg(_count().alias("_n"))
+    return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("count")).select(
+        F.lit("repeated_quote").alias("check"), "count"
+    )
+
+
+def quality_report(file_audit: DataFrame, unreadable: DataFrame, quotes: DataFrame, renames: DataFrame) -> DataFrame:
+    """One row per cleaning check with its number of failing files or quotes, zeros included.
+
+    `file_audit` is `audit_timestamps`, `unreadable` is `unreadable_files`,
+    `renames` is `audit_renames`. Every part is a small aggregate; the report
+    is their union, completed with zero counts from the fixed check list.
+    """
+    spark = quotes.sparkSession
+    reason = F.col("reason")
+    file_counts = file_audit.groupBy("reason").agg(_count().alias("count")).select(
+        F.element_at(F.create_map(*[F.lit(x) for kv in FILE_CHECKS.items() for x in kv]), reason).alias("check"), "count"
+    )
+    parts = [
+        file_counts,
+        unreadable.agg(_count().alias("count")).select(F.lit("unreadable_file").alias("check"), "count"),
+        quote_check_counts(quotes).where(F.col("check") != "quotes"),
+        renames.agg(_count().alias("count")).select(F.lit("renamed_symbol").alias("check"), "count"),
+        repeated_quotes(quotes),
+    ]
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    checks = spark.createDataFrame([(c,) for c in REPORT_CHECKS], "check string")
+    return checks.join(F.broadcast(found.where(F.col("check").isNotNull())), "check", "left").select(
+        "check", F.coalesce("count", F.lit(0)).cast("long").alias("count")
+    )

@@ -60,6 +60,15 @@ def _split_with(body: str) -> tuple[bool, str, str]:
 
 def compose(name: str) -> str:
     """Self-contained DuckDB SQL of query `name`, reading only the input tables."""
+    return compose_text(_files()[name].read_text())
+
+
+def compose_text(text: str) -> str:
+    """Self-contained DuckDB SQL of a query text whose `-- uses:` line names queries above."""
+    first, _, rest = text.strip().partition("\n")
+    match = _USES.match(first.strip())
+    uses = [u.strip() for u in match.group(1).split(",") if u.strip()] if match else []
+    body = rest.strip() if match else text.strip()
     order: list[str] = []
 
     def visit(n: str, seen: tuple = ()):
@@ -71,16 +80,17 @@ def compose(name: str) -> str:
             visit(dep, seen + (n,))
         order.append(n)
 
-    visit(name)
+    for dep in uses:
+        visit(dep)
     recursive = False
     ctes = []
-    for dep in order[:-1]:
+    for dep in order:
         rec, inner, select = _split_with(_read(dep)[1])
         recursive |= rec
         if inner:
             ctes.append(inner)
         ctes.append(f"{dep} AS (\n{select}\n)")
-    rec, inner, select = _split_with(_read(name)[1])
+    rec, inner, select = _split_with(body)
     recursive |= rec
     if inner:
         ctes.append(inner)

@@ -21,6 +21,11 @@ def _schema(*fields):
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
+def with_field(schema: StructType, name: str, dtype) -> StructType:
+    """A copy of `schema` with one more nullable field (StructType.add would change it in place)."""
+    return StructType(list(schema.fields) + [StructField(name, dtype, True)])
+
+
 # Listing of the drop folder: one row per snapshot file.
 SNAPSHOT_FILES = _schema(
     ("path", StringType()),
@@ -110,6 +115,7 @@ FEED_LISTINGS = _schema(
     ("symbol", StringType()),
     ("name", StringType()),
     ("ts", TimestampNTZType()),
+    ("path", StringType()),
     ("pea", BooleanType()),
     ("kept", BooleanType()),
 )

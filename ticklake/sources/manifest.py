@@ -19,38 +19,39 @@ ANY_FEED_PATH = rf"^([0-9]{{4}})/([^ ]*) ({TIME_TEXT})(\.|\z)"
 NAME_TIME = r"^[^/]*/[^ ]* ([^.]*)"
 
 
+def with_parsed_path(df: DataFrame, path: str = "path") -> DataFrame:
+    """Adds `dir_year`, `feed` and `ts` parsed from a snapshot path; all NULL when it does not parse.
+
+    The name is matched once; the groups are then cut from that one match,
+    in a separate projection so the regular expression is not re-evaluated
+    per output column.
+    """
+    matched = df.withColumn("_time", F.regexp_extract(F.col(path), SNAPSHOT_PATH, 3))
+    ts = F.when(F.col("_time") != "", F.col("_time").try_cast("timestamp_ntz"))
+    timed = matched.withColumn("_ts", ts)
+    ok = F.col("_ts").isNotNull()
+    return timed.select(
+        *[F.col(c) for c in df.columns],
+        F.when(ok, F.substring(F.col(path), 1, 4).cast("int")).alias("dir_year"),
+        F.when(ok, F.regexp_extract(F.col(path), SNAPSHOT_PATH, 2)).alias("feed"),
+        F.col("_ts").alias("ts"),
+    )
+
+
 def _time_of(text: Column) -> Column:
     """Timestamp of an exact 'YYYY-MM-DD HH:MM:SS' text that is a real date and time, else NULL."""
     return F.when(text.rlike(rf"^{TIME_TEXT}\z"), text.try_cast("timestamp_ntz"))
 
 
-def parse_snapshot_path(path: Column) -> Column:
-    """Struct (dir_year, feed, ts) of a snapshot path; all NULL when the name does not parse."""
-    parses = path.rlike(SNAPSHOT_PATH)
-    ts = _time_of(F.regexp_extract(path, SNAPSHOT_PATH, 3))
-    ok = parses & ts.isNotNull()
-    return F.struct(
-        F.when(ok, F.regexp_extract(path, SNAPSHOT_PATH, 1).cast("int")).alias("dir_year"),
-        F.when(ok, F.regexp_extract(path, SNAPSHOT_PATH, 2)).alias("feed"),
-        F.when(ok, ts).alias("ts"),
-    )
-
-
 def snapshot_manifest(files: DataFrame) -> DataFrame:
     """Listed files whose names parse, with feed, snapshot time (whole seconds), day and folder year.
 
     Empty files stay in the manifest (they are reported, not loaded).
     Unparseable names are left out; `audit_timestamps` reports them.
     """
-    parsed = files.select("*", parse_snapshot_path(F.col("path")).alias("p"))
-    return parsed.where(F.col("p.ts").isNotNull()).select(
-        "path",
-        F.col("p.feed").alias("feed"),
-        F.col("p.ts").alias("ts"),
-        F.to_date(F.col("p.ts")).alias("day"),
-        F.col("p.dir_year").alias("dir_year"),
-        "bytes",
-        "landed_at",
+    parsed = with_parsed_path(files.select("path", "bytes", "landed_at"))
+    return parsed.where(F.col("ts").isNotNull()).select(
+        "path", "feed", "ts", F.to_date("ts").alias("day"), "dir_year", "bytes", "landed_at"
     )
 
 
@@ -62,19 +63,24 @@ def audit_timestamps(files: DataFrame) -> DataFrame:
     (parses, but the snapshot year differs from the folder).
     """
     path = F.col("path")
-    parsed = parse_snapshot_path(path)
-    any_feed_time = _time_of(F.regexp_extract(path, ANY_FEED_PATH, 3))
-    unknown_feed = path.rlike(ANY_FEED_PATH) & any_feed_time.isNotNull() & ~path.rlike(SNAPSHOT_PATH)
-    folder = F.regexp_extract(path, r"^([0-9]{4})/", 1)
-    name_time = _time_of(F.regexp_extract(path, NAME_TIME, 1))
+    parsed = with_parsed_path(files.select("path"))
+    staged = parsed.select(
+        "path",
+        "ts",
+        "dir_year",
+        path.rlike(SNAPSHOT_PATH).alias("_known_shape"),
+        _time_of(F.regexp_extract(path, ANY_FEED_PATH, 3)).alias("_any_ts"),
+        F.regexp_extract(path, r"^([0-9]{4})/", 1).alias("_folder"),
+        _time_of(F.regexp_extract(path, NAME_TIME, 1)).alias("_name_ts"),
+    )
     reason = (
-        F.when(unknown_feed, F.lit("unknown_feed"))
-        .when(parsed["ts"].isNull(), F.lit("malformed"))
-        .when(F.year(parsed["ts"]) != parsed["dir_year"], F.lit("year_mismatch"))
+        F.when(F.col("_any_ts").isNotNull() & ~F.col("_known_shape"), F.lit("unknown_feed"))
+        .when(F.col("ts").isNull(), F.lit("malformed"))
+        .when(F.year("ts") != F.col("dir_year"), F.lit("year_mismatch"))
     )
-    return files.select(
+    return staged.select(
         "path",
         reason.alias("reason"),
-        F.when(folder != "", folder.cast("int")).alias("dir_year"),
-        F.year(name_time).alias("file_year"),
+        F.when(F.col("_folder") != "", F.col("_folder").cast("int")).alias("dir_year"),
+        F.year("_name_ts").alias("file_year"),
     ).where(F.col("reason").isNotNull())
