@@ -1,5 +1,6 @@
 """Dense, ordered numbering of rows without moving them into one task."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +19,16 @@ def number_rows(df: DataFrame, order_col: str, id_col: str = "id", start: int =
     `shuffle.partitions` rows) into offsets that are broadcast back.
     """
     checkpoint_dir(df.sparkSession)
+    # Range partitioning samples its input in a job of its own; persisting the
+    # input (one row per key) keeps that sample from recomputing the upstream plan.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     tagged = (
-        df.repartitionByRange(order_col)
+        source.repartitionByRange(order_col)
         .sortWithinPartitions(order_col)
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+    source.unpersist()
     part = F.shiftright(F.col("_pos"), _PARTITION_BITS)
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -326,9 +326,11 @@ def incremental_load(
         wh.write_daystocks(_materialize(kept.unionByName(rebuilt)))
     else:
         wh.write_daystocks(rebuilt)
-    loaded = pending.select("path").join(file_ops.loaded_paths(rows), "path", "left_semi")
-    wh.write_ledger(_materialize(file_ops.update_ledger(ledger, pending, rows)))
-    log.info("incremental load: %d files loaded", loaded.count())
+    # The new ledger is materialized first: `ledger` may be the very table being replaced.
+    new_ledger = _materialize(file_ops.update_ledger(ledger, pending, rows))
+    loaded = pending.select("path").join(file_ops.loaded_paths(rows), "path", "left_semi").count()
+    wh.write_ledger(new_ledger)
+    log.info("incremental load: %d files loaded", loaded)
     return rebuilt.select("symbol", "date", "cid", "open", "close", "high", "low", "volume")
 
 

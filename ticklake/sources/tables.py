@@ -5,9 +5,27 @@ from pyspark.sql import DataFrame, SparkSession
 from ticklake import schemas
 
 
+# Tables whose rows are keyed by a file path; spread on it when their scan is narrow.
+PATH_KEYED = {"snapshot_files", "snapshot_quotes"}
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partitions `df` on `key` over all cores when its scan has fewer splits than cores.
+
+    A large table arrives in many splits and is left alone; a table stored as
+    a few big row groups would otherwise run every fused operator after the
+    scan in one or two tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `<folder>/<name>.parquet` with the declared schema of that table."""
-    return spark.read.schema(schemas.INPUTS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(schemas.INPUTS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(df, "path") if name in PATH_KEYED else df
 
 
 def snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
