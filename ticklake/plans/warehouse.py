@@ -339,3 +339,21 @@ def merge_listings(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     both = stored.select(*schemas.FEED_LISTINGS.fieldNames()).unionByName(fresh.select(*schemas.FEED_LISTINGS.fieldNames()))
     latest = both.groupBy("feed", "symbol").agg(F.max(F.struct("ts", "path", "name", "pea", "kept")).alias("_l"))
     return latest.select("feed", "symbol", "_l.name", "_l.ts", "_l.path", "_l.pea", "_l.kept")
+
+
+def load_drop_folder(
+    spark: SparkSession, drop_root: str, root: str, allow_pickle: bool = False, month_batches: int | None = None
+) -> DataFrame:
+    """Whole load straight from a folder of snapshot files: list, decode on executors, load.
+
+    Files that cannot be decoded are reported and, holding no rows, never
+    enter the ledger. Pickled snapshots are decoded only with `allow_pickle`.
+    """
+    from ticklake.sources.dropfolder import decode_drop_folder, decode_failures, decoded_rows, list_drop_folder
+
+    decoded = decode_drop_folder(spark, drop_root, allow_pickle).persist(StorageLevel.MEMORY_AND_DISK)
+    for row in decode_failures(decoded).limit(20).collect():
+        log.warning("cannot decode %s: %s", row.path, row.error)
+    counts = load_warehouse(list_drop_folder(spark, drop_root), decoded_rows(decoded), root, month_batches)
+    decoded.unpersist()
+    return counts
