@@ -13,11 +13,17 @@ def read_snapshots(manifest: DataFrame, rows: DataFrame) -> DataFrame:
     left out. Values stay exactly as stored, repeated rows included. The join
     key is the file path: the manifest side is file-grained (about one row per
     five quotes), so Spark broadcasts it when its size allows and otherwise
-    shuffles both sides on the path; a path is never a hot key for long,
-    as one file holds one snapshot.
+    shuffles both sides on the path.
+
+    The manifest's key is written as an expression of its path. Joined on the
+    bare attribute, Catalyst would copy the manifest's name-parsing test onto
+    the rows' path and run it once per row instead of once per file.
     """
-    files = manifest.select("path", "feed", "ts", "dir_year")
-    return rows.join(files, "path", "inner").select(*QUOTE_COLUMNS)
+    files = manifest.select(
+        F.when(F.col("ts").isNotNull(), F.col("path")).alias("_key"), "feed", "ts", "dir_year"
+    )
+    joined = rows.join(files, rows["path"] == files["_key"], "inner")
+    return joined.select(*QUOTE_COLUMNS)
 
 
 def with_day(quotes: DataFrame) -> DataFrame:
