@@ -29,3 +29,15 @@ def read_snapshots(manifest: DataFrame, rows: DataFrame) -> DataFrame:
 def with_day(quotes: DataFrame) -> DataFrame:
     """Adds the calendar day of the snapshot time (wall clock, no zone)."""
     return quotes.withColumn("day", F.to_date("ts"))
+
+
+def union_feeds(frames) -> DataFrame:
+    """Bag union of quote tables by column name; a column missing from one side becomes NULL.
+
+    One union of all inputs, never a chain built per file.
+    """
+    frames = list(frames)
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
