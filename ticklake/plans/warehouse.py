@@ -165,9 +165,9 @@ class Warehouse:
         return self.spark.createDataFrame(rows, "table string, rows long")
 
 
-def _report_rejects(files: DataFrame, manifest: DataFrame, rows: DataFrame) -> None:
+def _report_rejects(files: DataFrame, manifest: DataFrame, quotes: DataFrame) -> None:
     rejected = audit_timestamps(files).where(F.col("reason") != "year_mismatch").count()
-    unreadable = file_ops.unreadable_files(manifest, rows).count()
+    unreadable = manifest.join(file_ops.loaded_paths(quotes), "path", "left_anti").count()
     log.info("skipped %d files with unparseable names; %d listed files hold no rows", rejected, unreadable)
 
 
@@ -192,12 +192,11 @@ def load_warehouse(files: DataFrame, rows: DataFrame, root: str, month_batches:
     timings: dict[str, float] = {}
     manifest = snapshot_manifest(files).persist(StorageLevel.MEMORY_AND_DISK)
     quotes = read_snapshots(manifest, rows).persist(StorageLevel.MEMORY_AND_DISK)
-    _report_rejects(files, manifest, rows)
+    _report_rejects(files, manifest, quotes)
 
     with phase("companies", timings):
-        listings = company_ops.feed_listings(quotes)
-        wh.write_feed_listings(listings)
-        companies = wh.replace_companies(company_ops.build_companies(quotes))
+        wh.write_feed_listings(company_ops.feed_listings(quotes))
+        companies = wh.replace_companies(company_ops.build_companies_from_listings(wh.feed_listings()))
         log.info("companies: %d", companies.count())
 
     if month_batches is None:
@@ -267,7 +266,7 @@ def resume_load(files: DataFrame, rows: DataFrame, root: str, month_batches: int
     )
     with phase("companies", timings):
         wh.write_feed_listings(company_ops.feed_listings(quotes))
-        companies = wh.replace_companies(company_ops.build_companies(quotes))
+        companies = wh.replace_companies(company_ops.build_companies_from_listings(wh.feed_listings()))
     unfinished = months_of(pending)
     if unfinished:
         todo = manifest.where(F.date_format("day", "yyyy-MM").isin(unfinished))
