@@ -201,7 +201,8 @@ def load_warehouse(files: DataFrame, rows: DataFrame, root: str, month_batches:
 
     if month_batches is None:
         ticks = tick_ops.build_ticks(quotes, companies)
-        bars = bar_ops.traded_bars(bar_ops.daily_bars(quotes, companies))
+        # Bars are one row per symbol and day: kept for the write and the count.
+        bars = bar_ops.traded_bars(bar_ops.daily_bars(quotes, companies)).persist(StorageLevel.MEMORY_AND_DISK)
         ledger = file_ops.loaded_paths(quotes).select(F.col("path").alias("name"))
         with phase("stocks", timings):
             wh.write_stocks(ticks)
@@ -209,9 +210,11 @@ def load_warehouse(files: DataFrame, rows: DataFrame, root: str, month_batches:
             wh.write_daystocks(bars)
         with phase("file_done", timings):
             wh.write_ledger(ledger)
-        # Counted from the persisted quotes rather than by listing the written partitions.
-        counts = [("companies", companies.count()), ("stocks", ticks.count()),
+        # Counted from the persisted inputs rather than by listing the written partitions;
+        # a tick is a traded quote (the company lookup keeps every row).
+        counts = [("companies", companies.count()), ("stocks", tick_ops.filter_traded(quotes).count()),
                   ("daystocks", bars.count()), ("file_done", ledger.count())]
+        bars.unpersist()
         result = spark.createDataFrame(counts, "table string, rows long")
     else:
         wh.write_ledger(spark.createDataFrame([], schemas.FILE_DONE))
