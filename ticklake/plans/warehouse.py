@@ -312,8 +312,11 @@ def incremental_load(
     wh.replace_companies(companies)
     wh.write_feed_listings(listings)
 
-    # The affected days are few (bounded by the calendar), so they are broadcast.
-    day_quotes = quotes.join(F.broadcast(days), F.to_date("ts") == days["day"], "left_semi")
+    # The affected days are few (bounded by the calendar), so they are broadcast;
+    # their quotes feed both the tick and the bar rewrite, so they are kept.
+    day_quotes = quotes.join(F.broadcast(days), F.to_date("ts") == days["day"], "left_semi").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     smallest_ids = companies.groupBy("symbol").agg(F.min("id").alias("id"))
     wh.write_stocks(tick_ops.build_ticks(day_quotes, smallest_ids))
     rebuilt = _materialize(bar_ops.traded_bars(bar_ops.daily_bars(day_quotes, smallest_ids)))
@@ -332,6 +335,7 @@ def incremental_load(
     new_ledger = _materialize(file_ops.update_ledger(ledger, pending, rows))
     loaded = pending.select("path").join(file_ops.loaded_paths(rows), "path", "left_semi").count()
     wh.write_ledger(new_ledger)
+    day_quotes.unpersist()
     log.info("incremental load: %d files loaded", loaded)
     return rebuilt.select("symbol", "date", "cid", "open", "close", "high", "low", "volume")
 
