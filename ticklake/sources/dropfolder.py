@@ -4,7 +4,7 @@ Files are named `<year folder>/<feed> <YYYY-MM-DD HH:MM:SS.ffffff>.<ext>` and ea
 holds one table of listings (row label = symbol; columns symbol, name, last,
 volume). The listing comes from Spark's `binaryFile` source without reading any
 content; decoding runs on the executors with `mapInPandas`, one Arrow batch of
-files at a time, so files are never gathered on the driver.
+files at a time, so files are never gathered on Spark's driver.
 
 Supported encodings, by extension: Parquet (`.parquet`), CSV (`.csv`, optionally
 compressed), and pickled pandas frames (any other name, compression inferred
