@@ -48,3 +48,12 @@ def test_name_groups_match_union_find(spark, pairs):
     q = quotes(spark, [("compA", "2024-01-02 09:00:00", s, n, "1", 1) for s, n in pairs])
     got = {r.symbol: (r.group_id, r.size) for r in name_groups(q).collect()}
     assert got == components(pairs)
+
+
+def test_long_chain_is_one_group(spark):
+    # Made-up chain: symbol k shares one name with k-1 and another with k+1.
+    symbols = [f"S{k:02d}" for k in range(40)]
+    pairs = [(s, f"N{k}") for k, s in enumerate(symbols)] + [(s, f"N{k + 1}") for k, s in enumerate(symbols[:-1])]
+    q = quotes(spark, [("compA", "2024-01-02 09:00:00", s, n, "1", 1) for s, n in pairs])
+    got = {r.symbol: (r.group_id, r.size) for r in name_groups(q).collect()}
+    assert got == {s: ("S00", 40) for s in symbols}

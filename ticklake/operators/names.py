@@ -75,33 +75,36 @@ def name_links(quotes: DataFrame) -> DataFrame:
     return _normalized_spans(quotes).select("symbol", "nform").distinct()
 
 
-def name_groups(quotes: DataFrame, max_iterations: int = 100) -> DataFrame:
+def name_groups(quotes: DataFrame) -> DataFrame:
     """Groups of symbols linked, transitively, by quotes carrying names of the same normal form.
 
     Connected components of the bipartite symbol-name graph by min-label
     propagation: every symbol starts labelled with itself; each round a name
-    takes the smallest label of its symbols and a symbol the smallest label of
-    its names. Both steps are grouped aggregates over the edge list, so no
-    group is gathered in one task. Labels are checkpointed each round to cut
-    the lineage, and the loop stops when no label changes. The label is then
-    the group's smallest symbol.
+    takes the smallest label of its symbols, a symbol the smallest label of
+    its names, and then the label of its label (pointer jumping, which
+    shortens long chains). Every step is a grouped aggregate or an equi-join
+    over the edge list, so no group is gathered in one task. Labels are
+    checkpointed each round to cut the lineage, and the loop ends when no
+    label changes; the label is then the group's smallest symbol.
     """
     checkpoint_dir(quotes.sparkSession)
     edges = name_links(quotes).checkpoint(eager=True)
     labels = edges.select("symbol").distinct().withColumn("label", F.col("symbol")).checkpoint(eager=True)
-    for _ in range(max_iterations):
+    while True:
         name_labels = edges.join(labels, "symbol").groupBy("nform").agg(F.min("label").alias("nlabel"))
         offered = edges.join(name_labels, "nform").groupBy("symbol").agg(F.min("nlabel").alias("offer"))
-        updated = (
-            labels.join(offered, "symbol", "left")
-            .select("symbol", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_moved"))
+        stepped = labels.join(offered, "symbol", "left").select(
+            "symbol", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old")
+        )
+        parents = stepped.select(F.col("symbol").alias("label"), F.col("label").alias("_parent"))
+        jumped = (
+            stepped.join(parents, "label", "left")
+            .select("symbol", F.least("label", F.coalesce("_parent", "label")).alias("label"), "_old")
             .checkpoint(eager=True)
         )
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
+        moved = jumped.where(F.col("label") < F.col("_old")).limit(1).count()
+        labels = jumped.drop("_old")
         if moved == 0:
             break
-    else:
-        raise RuntimeError(f"name groups did not converge in {max_iterations} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= 2)
     return labels.join(sizes, "label").select("symbol", F.col("label").alias("group_id"), F.col("size").cast("long"))
