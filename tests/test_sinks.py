@@ -34,3 +34,13 @@ def test_union_feeds_fills_missing_columns(spark):
     b = spark.createDataFrame([("1rPB", 6)], "symbol string, mid int")
     rows = sorted(tuple(r) for r in union_feeds([a, b]).collect())
     assert rows == [("1rPA", "A", None), ("1rPB", None, 6)]
+
+
+def test_partitioned_replace_keeps_other_partitions(spark):
+    path = tempfile.mkdtemp(prefix="ticklake-sink-") + "/bars"
+    first = spark.createDataFrame([("A", "2024-01"), ("B", "2024-02")], "symbol string, month string")
+    write_table(first, path, partition_by=["month"])
+    again = spark.createDataFrame([("C", "2024-02")], "symbol string, month string")
+    write_table(again, path, if_exists="replace", partition_by=["month"])
+    rows = sorted((r.symbol, r.month) for r in spark.read.parquet(path).collect())
+    assert rows == [("A", "2024-01"), ("C", "2024-02")]
