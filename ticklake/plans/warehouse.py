@@ -322,7 +322,7 @@ def incremental_load(
     rebuilt = _materialize(bar_ops.traded_bars(bar_ops.daily_bars(day_quotes, smallest_ids)))
     old = wh.daystocks()
     if old is not None:
-        months = rebuilt.select(F.date_format("date", "yyyy-MM").alias("month")).distinct()
+        months = days.select(F.date_format("day", "yyyy-MM").alias("month")).distinct()
         kept = (
             old.join(F.broadcast(months), "month", "left_semi")
             .join(F.broadcast(days), old["date"] == days["day"], "left_anti")
