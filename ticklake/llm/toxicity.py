@@ -45,9 +45,6 @@ SHOUTS, SIGNS = list(b"!?"), list(b"#*$%&|<>@~^_=+")
 
 CACHED = 300_000
 
-# Names of the classifier's columns, which documents don't have.
-COLUMNS = {"featuresCol": "_features", "probabilityCol": "_probability", "rawPredictionCol": "_raw", "predictionCol": "_class"}
-
 
 def stems(word: str) -> set[str]:
     """Beginnings of a word by which the lexicon may know it; a whole word ends with a full stop."""
@@ -126,9 +123,10 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 400
         share = sample.agg(F.sum(F.col("toxic") * F.col("weight")) / F.sum("weight")).first()[0]
         return documents.withColumn("score", F.lit(float(share or 0)))
     lexicon = learn_lexicon(lexical)
-    trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, seed=5, **COLUMNS).fit(
+    trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, seed=5, featuresCol="_features", predictionCol="_class").fit(
         fitting.select(F.col("toxic").cast("double"), features(F.col("text"), lexicon).alias("_features"))
     )
+    trees.setProbabilityCol("_probability").setRawPredictionCol("_raw")
     likely = vector_to_array("_probability")[1]
     seen = trees.transform(checking.select("toxic", "weight", features(F.col("text"), lexicon).alias("_features")))
     calibration = IsotonicRegression(featuresCol="likely", labelCol="toxic", weightCol="weight").fit(
