@@ -50,8 +50,7 @@ def sketches(found: np.ndarray) -> list[int]:
     for i in range(SKETCHES):
         order = (found ^ SEEDS[0, i]) * SEEDS[1, i]
         picked = np.sort(np.argpartition(order, PICKED - 1)[:PICKED]) if len(found) > PICKED else np.arange(len(found))
-        for place, value in enumerate(found[picked]):
-            out[i] += value * POSITION[place]
+        out[i] = (found[picked] * POSITION[: len(picked)]).sum()
     return mixed(out ^ SEEDS[0]).view(np.int64).tolist()
 
 
