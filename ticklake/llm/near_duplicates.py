@@ -9,9 +9,9 @@ are connected texts.
 
 Equal texts are one class from the start and are compared once. Within a bucket
 of candidates, texts are not compared pair by pair but with a hub, the text
-that shares most buckets with others; buckets whose texts are still in several
-classes get further hubs until no new link turns up. Two texts with similarity
-0.8 share a bucket with a chance of 0.9998.
+that shares most buckets with others. Buckets whose texts are still in several
+classes are split by a second sketch, and the parts get hubs of their own. Two
+texts with similarity 0.8 share a bucket with a chance of 0.9998.
 
 Null counts as empty, and empty texts are copies of each other. Texts of fewer
 than five words are one passage.
@@ -32,7 +32,7 @@ from ticklake.llm.texts import POSITION, mixed, occurrences, octets, read_table,
 from ticklake.session import checkpoint_dir, scratch_path
 
 SIMILARITY = 0.8
-SKETCHES, PICKED = 12, 3
+SKETCHES, PICKED, REFINED = 12, 3, 3
 SEEDS = mixed(np.arange(1, 2 * SKETCHES + 1, dtype=np.uint64)).reshape(2, SKETCHES) | np.uint64(1)
 
 
@@ -114,14 +114,35 @@ def connect(links: DataFrame) -> DataFrame:
 
 
 def hub_pairs(members: DataFrame) -> DataFrame:
-    """Pairs of texts and the hub of their bucket, unless they are in one class already.
+    """Pairs of a text and the hub of a bucket (text_id, hub), if of different classes and similar length.
 
-    `members` holds a row for each bucket and text, with the text's `label`, `reach` and `n_passages`, and
-    whether it is still `open`, that is, in a class that no earlier hub of the bucket was of.
+    `members` holds a row for each bucket and text, with the text's `label`, `reach` and `n_passages`.
     """
-    best = F.max(F.when(F.col("open"), F.struct("reach", "text_id", "label", "n_passages"))).alias("best")
-    hubs = members.groupBy("bucket").agg(best).where("best IS NOT NULL")
-    return members.join(hubs, "bucket").select(*members.columns, "best")
+    best = F.max(F.struct("reach", "text_id", "label", "n_passages")).alias("best")
+    hubs = members.groupBy("bucket").agg(best, (F.min("label") < F.max("label")).alias("several")).where("several")
+    alike = F.least("n_passages", "best.n_passages") >= SIMILARITY * F.greatest("n_passages", "best.n_passages")
+    pairs = members.join(hubs, "bucket").where(F.col("label") != F.col("best.label")).where(alike)
+    return pairs.select("text_id", F.col("best.text_id").alias("hub")).distinct()
+
+
+def check_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose texts are similar."""
+    hubs = texts.select(F.col("text_id").alias("hub"), F.col("text").alias("hub_text"))
+    both = pairs.join(texts, "text_id").join(hubs, "hub")
+    return both.where(similarity("text", "hub_text") >= SIMILARITY).select("text_id", "hub")
+
+
+def narrower(members: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Splits the buckets that hold several classes by one more sketch, in REFINED ways; any text may be a part's hub."""
+    mixed_ones = members.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("several")).where("several")
+    following = F.explode(F.sequence(F.lit(1), F.lit(REFINED))).alias("step")
+    steps = members.join(mixed_ones, "bucket").select(*members.columns, following).join(
+        distinct.select("text_id", F.col("sketch.sketches").alias("sketches")), "text_id"
+    )
+    other = F.get("sketches", (F.col("place") + F.col("step")) % SKETCHES)
+    return steps.withColumn("bucket", F.xxhash64("bucket", "step", other)).select(*members.columns).withColumn(
+        "reach", F.xxhash64("text_id", "bucket")
+    )
 
 
 def with_text_id(documents: DataFrame) -> DataFrame:
@@ -149,35 +170,19 @@ def classes(documents: DataFrame) -> DataFrame:
     ).write.parquet(f"{path}/sketches")
     distinct = spark.read.parquet(f"{path}/sketches")
 
-    spread = distinct.select("text_id", "sketch.n_passages", F.explode("sketch.sketches").alias("bucket"))
-    shared = spread.join(spread.groupBy("bucket").count().where("count > 1"), "bucket")
-    shared.write.parquet(f"{path}/buckets")
+    spread = distinct.select("text_id", "sketch.n_passages", F.posexplode("sketch.sketches").alias("place", "bucket"))
+    spread.join(spread.groupBy("bucket").count().where("count > 1"), "bucket").write.parquet(f"{path}/buckets")
     shared = spark.read.parquet(f"{path}/buckets")
     reach = shared.groupBy("text_id").agg(F.sum("count").alias("reach"))
-    members = shared.drop("count").join(reach, "text_id").withColumns({"label": F.col("text_id"), "open": F.lit(True)})
-    first_copies(texts, distinct.join(reach, "text_id")).write.parquet(f"{path}/texts")
-    candidates = spark.read.parquet(f"{path}/texts").select("text_id", "text")
-
-    labels, turn = distinct.select("text_id", F.col("text_id").alias("label")).limit(0), 0
-    while True:
-        compared = hub_pairs(members)
-        alike = F.least("n_passages", "best.n_passages") >= SIMILARITY * F.greatest("n_passages", "best.n_passages")
-        pairs = compared.where(F.col("label") != F.col("best.label")).where(alike).select("text_id", F.col("best.text_id").alias("hub")).distinct()
-        hubs = candidates.select(F.col("text_id").alias("hub"), F.col("text").alias("hub_text"))
-        checked = pairs.join(candidates, "text_id").join(hubs, "hub").where(similarity("text", "hub_text") >= SIMILARITY)
-        checked.select("text_id", "hub").write.parquet(f"{path}/links/turn={turn}")
-        if spark.read.schema("text_id string, hub string").parquet(f"{path}/links/turn={turn}").isEmpty():
-            break
-        links = spark.read.schema("text_id string, hub string").parquet(f"{path}/links")
-        labels = connect(links)
-        hub_label = labels.select(F.col("text_id").alias("hub"), F.col("label").alias("hub_label"))
-        members = (
-            compared.drop("label").withColumn("hub", F.col("best.text_id")).join(labels, "text_id", "left").join(hub_label, "hub", "left")
-            .withColumn("label", F.coalesce("label", "text_id"))
-            .withColumn("open", F.col("open") & (F.col("label") != F.coalesce("hub_label", "hub")))
-            .select("bucket", "text_id", "n_passages", "reach", "label", "open").checkpoint()
-        )
-        turn += 1
+    members = shared.drop("count").join(reach, "text_id")
+    first_copies(texts, distinct.join(reach, "text_id")).select("text_id", "text").write.parquet(f"{path}/texts")
+    candidates = spark.read.parquet(f"{path}/texts")
+
+    check_pairs(hub_pairs(members.withColumn("label", F.col("text_id"))), candidates).write.parquet(f"{path}/links/turn=1")
+    labels = connect(spark.read.parquet(f"{path}/links/turn=1"))
+    labelled = members.join(labels, "text_id", "left").withColumn("label", F.coalesce("label", "text_id"))
+    check_pairs(hub_pairs(narrower(labelled, distinct)), candidates).write.parquet(f"{path}/links/turn=2")
+    labels = connect(spark.read.parquet(f"{path}/links"))
     return distinct.join(labels, "text_id", "left").select("text_id", "first_id", F.coalesce("label", "text_id").alias("label"))
 
 
