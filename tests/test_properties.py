@@ -63,4 +63,5 @@ def test_sql_query_binds_parameters(spark, small):
     df = spark.createDataFrame([("O'Brien", 1)], "name string, id int")
     got = sql_query(spark, {"people": df}, "SELECT id FROM people WHERE name = :name", {"name": "O'Brien"})
     assert [r.id for r in got.collect()] == [1]
-    assert jobs.sql_query(spark, small).count() >= 0
+    hours = jobs.sql_query(spark, small).collect()
+    assert hours and all(9 <= row.hour <= 17 and row.ticks > 0 and row.volume > 0 for row in hours)

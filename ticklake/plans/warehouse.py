@@ -136,6 +136,19 @@ class Warehouse:
             .parquet(self.path("daystocks"))
         )
 
+    def clear_facts(self) -> None:
+        """Empties the ledger first, then ticks and bars, so a load that stops leaves nothing marked as done."""
+        self.write_ledger(self.spark.createDataFrame([], schemas.FILE_DONE))
+        for table, schema, column in (("stocks", schemas.STOCKS, "day"), ("daystocks", schemas.DAYSTOCKS, "month")):
+            empty = self.spark.createDataFrame([], schema).withColumn(column, F.lit(None).cast("string"))
+            writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy(column).parquet(self.path(table))
+
+    def empty_partitions(self, table: str, schema, column: str, values: list) -> None:
+        """Replaces partitions by empty ones; a dynamic overwrite leaves those alone that get no rows."""
+        for value in values:
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(f"{table}/{column}={value}"))
+
     # -- ledger and listings --------------------------------------------------------------
 
     def ledger(self) -> DataFrame | None:
@@ -194,6 +207,7 @@ def load_warehouse(files: DataFrame, rows: DataFrame, root: str, month_batches:
     quotes = read_snapshots(manifest, rows).persist(StorageLevel.MEMORY_AND_DISK)
     _report_rejects(files, manifest, quotes)
 
+    wh.clear_facts()
     with phase("companies", timings):
         wh.write_feed_listings(company_ops.feed_listings(quotes))
         companies = wh.replace_companies(company_ops.build_companies_from_listings(wh.feed_listings()))
@@ -217,7 +231,6 @@ def load_warehouse(files: DataFrame, rows: DataFrame, root: str, month_batches:
         bars.unpersist()
         result = spark.createDataFrame(counts, "table string, rows long")
     else:
-        wh.write_ledger(spark.createDataFrame([], schemas.FILE_DONE))
         _load_months(wh, manifest, quotes, companies, month_batches, timings)
         result = wh.counts()
 
@@ -243,7 +256,8 @@ def _load_months(wh: Warehouse, manifest: DataFrame, quotes: DataFrame, companie
         with phase(f"months {chosen[0]}..{chosen[-1]}", timings):
             wh.write_stocks(tick_ops.build_ticks(part, companies))
             wh.write_daystocks(bar_ops.traded_bars(bar_ops.daily_bars(part, companies)))
-            wh.append_ledger(file_ops.loaded_paths(part).select(F.col("path").alias("name")))
+            names = file_ops.loaded_paths(part).select(F.col("path").alias("name"))
+            wh.append_ledger(names.join(wh.ledger(), "name", "left_anti"))
 
 
 def resume_load(files: DataFrame, rows: DataFrame, root: str, month_batches: int | None = None) -> DataFrame:
@@ -253,7 +267,8 @@ def resume_load(files: DataFrame, rows: DataFrame, root: str, month_batches: int
     the ledger is redone whole, replacing its day and month partitions, so
     rows a stopped run already wrote are overwritten, never duplicated;
     ledger names are added only after their month's data is written. The
-    company table is rebuilt from all quotes, which gives the same ids.
+    company table is rebuilt from all quotes; if that changes any stored id,
+    every month is redone.
     """
     spark = files.sparkSession
     wh = Warehouse(spark, root)
@@ -263,13 +278,14 @@ def resume_load(files: DataFrame, rows: DataFrame, root: str, month_batches: int
     timings: dict[str, float] = {}
     manifest = snapshot_manifest(files).persist(StorageLevel.MEMORY_AND_DISK)
     quotes = read_snapshots(manifest, rows).persist(StorageLevel.MEMORY_AND_DISK)
-    loaded = file_ops.loaded_paths(quotes)
-    pending = manifest.join(loaded, "path", "left_semi").join(
-        ledger.select(F.col("name").alias("path")), "path", "left_anti"
-    )
     with phase("companies", timings):
         wh.write_feed_listings(company_ops.feed_listings(quotes))
-        companies = wh.replace_companies(company_ops.build_companies_from_listings(wh.feed_listings()))
+        built = _materialize(company_ops.build_companies_from_listings(wh.feed_listings()))
+        if not wh.companies().select("symbol", "id").exceptAll(built.select("symbol", "id")).isEmpty():
+            wh.clear_facts()
+        companies = wh.replace_companies(built)
+    done = wh.ledger().select(F.col("name").alias("path"))
+    pending = manifest.join(file_ops.loaded_paths(quotes), "path", "left_semi").join(done, "path", "left_anti")
     unfinished = months_of(pending)
     if unfinished:
         todo = manifest.where(F.date_format("day", "yyyy-MM").isin(unfinished))
@@ -319,6 +335,9 @@ def incremental_load(
     )
     smallest_ids = companies.groupBy("symbol").agg(F.min("id").alias("id"))
     wh.write_stocks(tick_ops.build_ticks(day_quotes, smallest_ids))
+    traded_days = tick_ops.filter_traded(day_quotes).select(F.to_date("ts").alias("day")).distinct()
+    untraded = [row.day for row in days.join(traded_days, "day", "left_anti").collect()]
+    wh.empty_partitions("stocks", schemas.STOCKS, "day", untraded)
     rebuilt = _materialize(bar_ops.traded_bars(bar_ops.daily_bars(day_quotes, smallest_ids)))
     old = wh.daystocks()
     if old is not None:
@@ -328,13 +347,21 @@ def incremental_load(
             .join(F.broadcast(days), old["date"] == days["day"], "left_anti")
             .drop("month")
         )
-        wh.write_daystocks(_materialize(kept.unionByName(rebuilt)))
+        bars = _materialize(kept.unionByName(rebuilt))
+        wh.write_daystocks(bars)
+        filled = bars.select(F.date_format("date", "yyyy-MM").alias("month")).distinct()
+        emptied = [row.month for row in months.join(filled, "month", "left_anti").collect()]
+        wh.empty_partitions("daystocks", schemas.DAYSTOCKS, "month", emptied)
     else:
         wh.write_daystocks(rebuilt)
     # The new ledger is materialized first: `ledger` may be the very table being replaced.
     new_ledger = _materialize(file_ops.update_ledger(ledger, pending, rows))
     loaded = pending.select("path").join(file_ops.loaded_paths(rows), "path", "left_semi").count()
-    wh.write_ledger(new_ledger)
+    stored = wh.ledger()
+    if stored is None:
+        wh.write_ledger(new_ledger)
+    else:
+        wh.append_ledger(new_ledger.join(stored, "name", "left_anti"))
     day_quotes.unpersist()
     log.info("incremental load: %d files loaded", loaded)
     return rebuilt.select("symbol", "date", "cid", "open", "close", "high", "low", "volume")
@@ -352,14 +379,15 @@ def load_drop_folder(
 ) -> DataFrame:
     """Whole load straight from a folder of snapshot files: list, decode on executors, load.
 
-    Files that cannot be decoded are reported and, holding no rows, never
-    enter the ledger. Pickled snapshots are decoded only with `allow_pickle`.
+    Files that cannot be decoded are listed in the table `undecodable_files`
+    and, holding no rows, never enter the ledger. Pickled snapshots are decoded only with `allow_pickle`.
     """
     from ticklake.sources.dropfolder import decode_drop_folder, decode_failures, decoded_rows, list_drop_folder
 
     decoded = decode_drop_folder(spark, drop_root, allow_pickle).persist(StorageLevel.MEMORY_AND_DISK)
-    for row in decode_failures(decoded).limit(20).collect():
-        log.warning("cannot decode %s: %s", row.path, row.error)
+    failures = f"{root.rstrip('/')}/undecodable_files"
+    decode_failures(decoded).write.mode("overwrite").parquet(failures)
+    log.warning("files that cannot be decoded: %d, listed in %s", spark.read.parquet(failures).count(), failures)
     counts = load_warehouse(list_drop_folder(spark, drop_root), decoded_rows(decoded), root, month_batches)
     decoded.unpersist()
     return counts

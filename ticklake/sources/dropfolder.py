@@ -71,7 +71,7 @@ def _frame_of(name: str, data: bytes, allow_pickle: bool) -> pd.DataFrame:
     raw = _decompress(name, data)
     stem = name.rsplit(".", 1)[0] if name.endswith((".bz2", ".gz", ".xz", ".zst")) else name
     if stem.endswith(".csv"):
-        return pd.read_csv(io.BytesIO(raw), index_col=0, dtype={"last": str})
+        return pd.read_csv(io.BytesIO(raw), index_col=0, dtype={"last": str}, keep_default_na=False, na_values=[""])
     if not allow_pickle:
         raise ValueError("pickled snapshot; pass allow_pickle=True for a trusted folder")
     frame = pickle.loads(raw)
