@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,9 @@ def fingerprint(text: str | None) -> bytes:
     return add(*map(paragraph, text.split("\n"))) if text else bytes(SIZE)
 
 
+@lru_cache(maxsize=1024)
 def paragraph(text: str) -> bytes:
-    """The vector of one paragraph."""
+    """The vector of one paragraph; an edited text shares most of them with the texts it is made of."""
     data = text.encode()
     wide = np.frombuffer(hashlib.blake2b(data, digest_size=8 * WIDE).digest(), "<u8")
     passages = shingles(word_hashes(np.frombuffer(data, np.uint8)))
