@@ -42,9 +42,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds `token_ids` and `n_tokens`; `text` becomes what the ids decode to, which is the same text."""
     ranks = byte_bpe.read_ranks(byte_bpe.default_rank_file())
-    encoded = docs.withColumn("token_ids", byte_bpe.encode(F.col("text"), ranks))
-    decoded = byte_bpe.decode(F.col("token_ids"), ranks).cast("string")
-    return encoded.withColumns({"text": decoded, "n_tokens": byte_bpe.count(F.col("token_ids"))})
+    coded = docs.withColumn("_coded", byte_bpe.encode_and_decode(F.col("text"), ranks))
+    ids, decoded = F.col("_coded.ids"), F.col("_coded.decoded").cast("string")
+    return coded.withColumns({"text": decoded, "token_ids": ids, "n_tokens": byte_bpe.count(ids)}).drop("_coded")
 
 
 STAGES = [

@@ -35,7 +35,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BYTE_LETTERS = [chr(256 + byte) for byte in range(256)]
 
 # Short cuts and words are kept for reuse, so many at most.
-CACHED, SHORT = 200_000, 64
+CACHED, SHORT = 50_000, 64
 
 # Field numbers and enum values of sentencepiece's model file.
 PIECES, TRAINER, NORMALIZER = 1, 2, 3
@@ -192,6 +192,20 @@ def decode(ids: Column, ranks: bytes) -> Column:
     return data(ids)
 
 
+def encode_and_decode(text: Column, ranks: bytes) -> Column:
+    """A struct of a text column's packed token `ids` and of the bytes they decode to, `decoded`.
+
+    Where both are needed this encodes each text once; `decode(encode(text))` beside `encode(text)` would do so twice.
+    """
+    @F.arrow_udf("ids binary, decoded binary")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        found = codec(ranks)
+        ids = pa.array((found.encode(value.as_py()) for value in texts), pa.binary())
+        return pa.StructArray.from_arrays([ids, pa.array((found.decode(value.as_py()) for value in ids), pa.binary())], ["ids", "decoded"])
+
+    return there_and_back(text)
+
+
 def count(ids: Column) -> Column:
     """Number of token ids in a packed value."""
     return (F.octet_length(ids) / 4).cast("long")
@@ -200,10 +214,10 @@ def count(ids: Column) -> Column:
 def document_tokens(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its ids and of the bytes they decode to."""
     ranks = read_ranks(rank_file or default_rank_file())
-    encoded = read_table(spark, folder, "documents").select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select(
+    coded = read_table(spark, folder, "documents").select("doc_id", encode_and_decode(F.col("text"), ranks).alias("coded"))
+    return coded.select(
         "doc_id",
-        count(F.col("ids")).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        count(F.col("coded.ids")).alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
