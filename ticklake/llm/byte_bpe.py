@@ -15,7 +15,6 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -34,8 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 BYTE_LETTERS = [chr(256 + byte) for byte in range(256)]
 
-# Short cuts and words are kept for reuse, so many at most.
-CACHED, SHORT = 50_000, 64
+# Ids of the split pattern's matches are kept for reuse, up to so many characters of them.
+CACHED = 500_000
 
 # Field numbers and enum values of sentencepiece's model file.
 PIECES, TRAINER, NORMALIZER = 1, 2, 3
@@ -94,47 +93,6 @@ def model_file(tokens: list[bytes]) -> bytes:
     return b"".join([*pieces, unknown, _block(TRAINER, trainer), _block(NORMALIZER, as_is)])
 
 
-class Uneven(Exception):
-    """A blank next to other white space: the text can't be cut at its blanks."""
-
-
-class Cuts(dict):
-    """Packed ids of the split pattern's matches seen so far."""
-
-    def __init__(self, processor: sentencepiece.SentencePieceProcessor, whole: dict[bytes, int]):
-        super().__init__()
-        self.processor, self.whole = processor, whole
-
-    def __missing__(self, cut: str) -> bytes:
-        data = cut.encode()
-        ids = [self.whole[data]] if data in self.whole else self.processor.encode(_letters(data))
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(cut) <= SHORT:
-            self[cut] = packed
-        return packed
-
-
-class Words(dict):
-    """Packed ids of what follows a single blank, the blank included.
-
-    No match of the split pattern reaches over a blank that has other characters
-    than white space on both sides, so texts may be cut there before the slower
-    pattern runs.
-    """
-
-    def __init__(self, exact: Callable[[str], bytes]):
-        super().__init__()
-        self.exact = exact
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise Uneven
-        packed = self.exact(" " + word)
-        if len(word) <= SHORT:
-            self[word] = packed
-        return packed
-
-
 class ByteBpe:
     """Encoder and decoder of one rank file."""
 
@@ -144,24 +102,26 @@ class ByteBpe:
         self.tokens = [bytes(letters[x] for x in processor.id_to_piece(i)) for i in range(processor.get_piece_size() - 1)]
         self.lengths = np.array([len(token) for token in self.tokens], np.int64)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.cuts = Cuts(processor, {token: rank for rank, token in enumerate(self.tokens)})
-        self.words = Words(self._by_pattern)
-
-    def _by_pattern(self, text: str) -> bytes:
-        return b"".join(map(self.cuts.__getitem__, self.split(text)))
+        self.processor, self.whole = processor, {token: rank for rank, token in enumerate(self.tokens)}
+        self.seen: dict[str, bytes] = {}
+        self.held = 0
+
+    def _learn(self, cuts: list[str]) -> None:
+        """Adds the packed ids of new matches; one that is a token as it stands isn't merged."""
+        data = [cut.encode() for cut in cuts]
+        merged = self.processor.encode([_letters(x) for x in data], num_threads=1)
+        for cut, piece, ids in zip(cuts, data, merged, strict=True):
+            self.seen[cut] = struct.pack("<I", self.whole[piece]) if piece in self.whole else struct.pack(f"<{len(ids)}I", *ids)
+        self.held += sum(map(len, cuts))
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of a whole text, packed."""
-        for seen in (self.cuts, self.words):
-            if len(seen) > CACHED:
-                seen.clear()
-        first, *words = (text or "").split(" ")
-        if first[-1:].isspace():
-            return self._by_pattern(text)
-        try:
-            return self._by_pattern(first) + b"".join(map(self.words.__getitem__, words))
-        except Uneven:
-            return self._by_pattern(text)
+        if self.held > CACHED:
+            self.seen, self.held = {}, 0
+        cuts = self.split(text or "")
+        if new := list(set(cuts).difference(self.seen)):
+            self._learn(new)
+        return b"".join(map(self.seen.__getitem__, cuts))
 
     def decode(self, ids: bytes | None) -> bytes:
         """The bytes that packed token ids stand for."""
