@@ -7,6 +7,8 @@ import pytest
 from ticklake import schemas
 from ticklake.plans import warehouse
 from ticklake.plans.warehouse import Warehouse
+from ticklake.sources.manifest import snapshot_manifest
+from ticklake.sources.snapshots import read_snapshots
 
 
 def inputs(spark, quotes):
@@ -71,3 +73,27 @@ def test_late_file_empties_a_month(spark, tmp_path):
     warehouse.incremental_load(files, rows, wh.ledger(), wh.companies(), root)
     assert {str(row.date) for row in wh.daystocks().collect()} == {"2021-01-04", "2021-01-05"}
     assert wh.ledger().count() == wh.ledger().distinct().count() == 4
+
+
+def test_stopped_replacement_leaves_the_old_companies(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    old = spark.createDataFrame([(1, "1rPAA", "ALPHA", 1, True)], schemas.COMPANIES)
+    wh.replace_companies(old)
+    # A next version that was written but never published.
+    old.withColumn("id", old.id + 1).write.parquet(wh.path("companies/version=2"))
+    assert [row.id for row in wh.companies().collect()] == [1]
+    wh.replace_companies(old.withColumn("id", old.id + 2))
+    assert [row.id for row in wh.companies().collect()] == [3]
+
+
+def test_accepted_and_rejected_quotes_are_all_quotes(spark, tmp_path):
+    files, rows = inputs(spark, [*OLD, ("2021-02-02", "bad symbol", 3, 4), ("2021-02-03", "1rPBB", "none", 4)])
+    quotes = read_snapshots(snapshot_manifest(files), rows)
+    wh = Warehouse(spark, str(tmp_path))
+    for _ in range(2):
+        wh.write_checked_quotes(quotes)
+    checked = wh.checked_quotes()
+    assert sorted(row.last for row in checked.where("rejected").collect()) == ["3", "none"]
+    assert sorted(map(str, checked.drop("rejected").collect())) == sorted(map(str, quotes.collect()))
+    wh.write_checked_quotes(quotes.limit(0))
+    assert wh.checked_quotes().count() == 0

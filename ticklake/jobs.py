@@ -202,8 +202,20 @@ def bollinger_bands(spark: SparkSession, folder: str) -> DataFrame:
     return _round_bands(indicators.bollinger_bands(_company_bars(spark, folder)))
 
 
+def _quotes_of(spark: SparkSession, folder: str, chosen: DataFrame) -> DataFrame:
+    """Quotes of the chosen companies only, picked before rows meet their files."""
+    rows = tables.snapshot_quotes(spark, folder).join(chosen.select("symbol"), "symbol", "left_semi")
+    return join_snapshots(snapshot_manifest(spark, folder), rows)
+
+
+def _chosen_bars(spark: SparkSession, folder: str, names: list[str], markets: list[str]):
+    built = companies(spark, folder)
+    quotes = _quotes_of(spark, folder, dashboard.choose_companies(built, names, markets))
+    return bar_ops.traded_bars(bar_ops.daily_bars(quotes, built)), built
+
+
 def candles(spark: SparkSession, folder: str) -> DataFrame:
-    bars, built = _traded_bars_and_companies(spark, folder)
+    bars, built = _chosen_bars(spark, folder, CANDLE_NAMES, CANDLE_MARKETS)
     rows = dashboard.candles(bars, built, CANDLE_NAMES, CANDLE_MARKETS, CANDLE_START, CANDLE_END)
     return dashboard.order_series(_round_bands(rows))
 
@@ -214,24 +226,24 @@ def candles_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def volume_series(spark: SparkSession, folder: str) -> DataFrame:
-    bars, built = _traded_bars_and_companies(spark, folder)
+    bars, built = _chosen_bars(spark, folder, CANDLE_NAMES, CANDLE_MARKETS)
     rows = dashboard.candles(bars, built, CANDLE_NAMES, CANDLE_MARKETS, CANDLE_START, CANDLE_END)
     return dashboard.volume_series(rows)
 
 
-def _ticks_and_companies(spark: SparkSession, folder: str):
-    quotes = read_snapshots(spark, folder)
-    built = company_ops.build_companies(quotes)
+def _chosen_ticks(spark: SparkSession, folder: str, names: list[str], markets: list[str]):
+    built = companies(spark, folder)
+    quotes = _quotes_of(spark, folder, dashboard.choose_companies(built, names, markets))
     return tick_ops.build_ticks(quotes, built), built
 
 
 def price_history(spark: SparkSession, folder: str) -> DataFrame:
-    ticks, built = _ticks_and_companies(spark, folder)
+    ticks, built = _chosen_ticks(spark, folder, HISTORY_NAMES, HISTORY_MARKETS)
     return dashboard.price_history(ticks, built, HISTORY_NAMES, HISTORY_MARKETS).select("date", "value", "name")
 
 
 def price_history_range(spark: SparkSession, folder: str) -> DataFrame:
-    ticks, built = _ticks_and_companies(spark, folder)
+    ticks, built = _chosen_ticks(spark, folder, RANGE_NAMES, [])
     return dashboard.price_history(ticks, built, RANGE_NAMES, [], RANGE_START, RANGE_END)
 
 
@@ -336,7 +348,10 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quarantine_quotes(read_snapshots(spark, folder))
+    """Writes accepted and rejected quotes apart in the shared folder; all of them with their reason."""
+    wh = warehouse.Warehouse(spark, scratch_path(spark, "warehouse"))
+    wh.write_checked_quotes(read_snapshots(spark, folder))
+    return quality.quarantine_quotes(wh.checked_quotes())
 
 
 # -- warehouse loads -------------------------------------------------------------------------

@@ -7,6 +7,9 @@ start of its longest literal piece. Any symbol matching the term in any tier
 contains that piece, so an equi-join on the key yields every candidate; the
 exact LIKE tests then run on the candidates only. Terms are deduplicated
 before the join and the per-term answers joined back to the requests.
+
+Terms that equal a symbol and need no list of ids are settled before that by a
+plain join, so the usual search for a full symbol meets no other candidates.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -75,6 +78,14 @@ def term_tier_counts(hits: DataFrame) -> DataFrame:
     return hits.groupBy("term").agg(*aggs)
 
 
+def exact_counts(terms: DataFrame, master: DataFrame) -> DataFrame:
+    """Hit count and smallest id of the first tier, for each term that equals a symbol."""
+    companies = master.select(F.col("symbol").alias("term"), "id")
+    return companies.join(terms.select("term"), "term", "left_semi").groupBy("term").agg(
+        F.count("*").alias("h1"), F.min("id").alias("m1")
+    )
+
+
 def search_symbols(terms: DataFrame, master: DataFrame) -> DataFrame:
     """Per distinct term: ascending ids of all companies whose symbol contains it, ignoring case."""
     distinct_terms = terms.where(F.col("term").isNotNull()).select("term").distinct()
@@ -98,9 +109,17 @@ def resolve_symbols(requests: DataFrame, master: DataFrame) -> DataFrame:
         F.coalesce(F.col("strict"), F.lit(False)).alias("strict"),
         F.col("getmax").cast("long").alias("getmax"),
     )
-    distinct_terms = reqs.where(F.col("term").isNotNull()).groupBy("term").agg(F.max("getmax").alias("_most"))
-    hits = candidate_hits(distinct_terms.select("term"), master)
-    counts = term_tier_counts(hits)
+    distinct_terms = reqs.where(F.col("term").isNotNull()).groupBy("term").agg(
+        F.max("getmax").alias("_most"), F.min("strict").alias("_strict")
+    )
+    equal = exact_counts(distinct_terms, master)
+    needs_list = F.coalesce(F.col("_most") > 1, F.lit(False))
+    settled = ~needs_list & (F.col("_strict") | F.col("h1").isNotNull())
+    answered = distinct_terms.join(equal, "term", "left").withColumn("_settled", settled)
+    hits = candidate_hits(answered.where("NOT _settled").select("term"), master)
+    counts = term_tier_counts(hits).unionByName(
+        answered.where("_settled AND h1 IS NOT NULL").select("term", "h1", "m1"), allowMissingColumns=True
+    )
     # Lists are only needed below a request's getmax: collect them only for
     # terms with fewer tier-5 hits than the largest getmax asked, so no term
     # gathers an unbounded list.

@@ -83,11 +83,6 @@ def normalize_names(quotes: DataFrame) -> DataFrame:
     )
 
 
-def upper_case_names(quotes: DataFrame) -> DataFrame:
-    """The repair: quotes with every name upper-cased (white space and accents untouched)."""
-    return quotes.withColumn("name", F.upper("name"))
-
-
 def audit_symbols(quotes: DataFrame) -> DataFrame:
     """Malformed symbols (NULL, or characters outside letters, digits, '_', '.', '-') and their quotes."""
     bad = quotes.where(F.col("symbol").isNull() | ~F.col("symbol").rlike(SYMBOL_PATTERN))

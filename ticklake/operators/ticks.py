@@ -8,11 +8,6 @@ from ticklake.functions.prices import clean_price
 TICK_COLUMNS = ["date", "cid", "value", "volume"]
 
 
-def with_price(quotes: DataFrame) -> DataFrame:
-    """Adds `price`, the numeric value of the `last` text (NULL when not a number)."""
-    return quotes.withColumn("price", clean_price(F.col("last")))
-
-
 def clean_prices(quotes: DataFrame) -> DataFrame:
     """Each quote's path, symbol, price text and parsed price."""
     return quotes.select("path", "symbol", "last", clean_price(F.col("last")).alias("price"))

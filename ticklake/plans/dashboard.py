@@ -42,6 +42,12 @@ def filter_dates(df: DataFrame, start: date | str | None, end: date | str | None
     return df.where(day.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
+def choose_companies(companies: DataFrame, names: Sequence[str], markets: Sequence[str] | None = None) -> DataFrame:
+    """Companies with one of `names`, on one of `markets` if any are given."""
+    listed = companies.withColumn("alias", market_alias(F.col("mid")))
+    return filter_markets(filter_companies(listed, names), markets).drop("alias")
+
+
 def candles(
     bars: DataFrame,
     companies: DataFrame,
@@ -57,8 +63,7 @@ def candles(
     Bands are computed per company over the selected rows only, so the first
     size-1 rows in range have none.
     """
-    chosen = filter_markets(filter_companies(companies.withColumn("alias", market_alias(F.col("mid"))), names), markets)
-    listing = join_listing(filter_dates(bars, start, end), chosen.drop("alias"))
+    listing = join_listing(filter_dates(bars, start, end), choose_companies(companies, names, markets))
     return bollinger_bands(listing, size=size, width=width).select(*CANDLE_COLUMNS)
 
 
@@ -86,9 +91,7 @@ def price_history(
 
     Ticks with no company id drop out; repeated ticks stay repeated.
     """
-    chosen = filter_markets(
-        filter_companies(companies.select("id", "name", market_alias(F.col("mid")).alias("alias")), names), markets
-    ).where(F.col("alias").isNotNull())
+    chosen = choose_companies(companies, names, markets).where(market_alias(F.col("mid")).isNotNull())
     picked = filter_dates(ticks.where(F.col("cid").isNotNull()), start, end)
     return picked.join(chosen.select(F.col("id").alias("cid"), "name"), "cid").select("date", "value", "name", "cid")
 

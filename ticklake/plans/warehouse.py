@@ -3,13 +3,14 @@
 Layout under one root folder (any Hadoop-compatible URI):
 
 - `companies/version=N/`: the company dimension. A replacement is written as
-  a new version and then published by rewriting the one-row `companies_current`
-  pointer, so readers see the old or the new table, never a mix.
+  a new version and then published by adding its number to `companies_current`.
+  Readers take the highest number, so they see the old or the new table, never a mix.
 - `stocks/day=YYYY-MM-DD/`: ticks, partitioned by calendar day.
 - `daystocks/month=YYYY-MM/`: daily bars, partitioned by month.
 - `file_done/`: the ledger of loaded files, always written after the data.
 - `feed_listings/`: each feed's latest listing per symbol, kept so a later
   load can merge companies without rereading old quotes.
+- `checked_quotes/rejected=false|true/`: accepted quotes, and the quarantine.
 
 Partitions are replaced with dynamic partition overwrite, so redoing a day
 or a month replaces it whole and never appends a second copy; a rerun of any
@@ -24,7 +25,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType
+from pyspark.sql.types import BooleanType, DateType, StringType
 from pyspark.sql.utils import AnalysisException
 
 from ticklake import schemas
@@ -32,6 +33,7 @@ from ticklake.operators import bars as bar_ops
 from ticklake.operators import companies as company_ops
 from ticklake.operators import files as file_ops
 from ticklake.operators import ticks as tick_ops
+from ticklake.operators.quality import reject_reason
 from ticklake.session import checkpoint_dir
 from ticklake.sources.manifest import audit_timestamps, snapshot_manifest
 from ticklake.sources.snapshots import read_snapshots
@@ -85,7 +87,7 @@ class Warehouse:
         companies.select(*schemas.COMPANIES.fieldNames()).write.mode("overwrite").parquet(
             self.path(f"companies/version={version}")
         )
-        self.spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("overwrite").parquet(
+        self.spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("append").parquet(
             self.path("companies_current")
         )
         return self.companies()
@@ -166,6 +168,18 @@ class Warehouse:
     def write_feed_listings(self, listings: DataFrame) -> None:
         listings.select(*schemas.FEED_LISTINGS.fieldNames()).write.mode("overwrite").parquet(self.path("feed_listings"))
 
+    # -- quarantine -----------------------------------------------------------------------
+
+    def write_checked_quotes(self, quotes: DataFrame) -> None:
+        """Writes accepted and rejected quotes apart, in one pass; a rerun replaces both."""
+        judged = quotes.withColumn("rejected", reject_reason().isNotNull())
+        writer = judged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("rejected").parquet(self.path("checked_quotes"))
+
+    def checked_quotes(self) -> DataFrame | None:
+        """All checked quotes; `rejected` tells the quarantine from the accepted ones."""
+        return self._read("checked_quotes", schemas.with_field(schemas.QUOTES, "rejected", BooleanType()))
+
     def counts(self) -> DataFrame:
         """Rows per stored table."""
         tables = {

@@ -43,6 +43,19 @@ SNAPSHOT_QUOTES = _schema(
     ("volume", LongType()),
 )
 
+# Snapshot rows stamped with their file's feed, time and folder year.
+QUOTES = _schema(
+    ("path", StringType()),
+    ("feed", StringType()),
+    ("ts", TimestampNTZType()),
+    ("dir_year", IntegerType()),
+    ("index_symbol", StringType()),
+    ("symbol", StringType()),
+    ("name", StringType()),
+    ("last", StringType()),
+    ("volume", LongType()),
+)
+
 # Ledger of loaded files.
 FILE_DONE = _schema(("name", StringType()))
 

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.sources.manifest import with_parsed_path
+
 # Hadoop's checksummed local file system cannot open names with ':'; the raw
 # one can. These options only apply to `file:` paths.
 LOCAL_FS_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
@@ -116,25 +118,25 @@ def _typed(frame: pd.DataFrame) -> pd.DataFrame:
 def _decoder(allow_pickle: bool):
     def decode(batches):
         for batch in batches:
-            parts = []
             for path, content in zip(batch["path"], batch["content"]):
                 try:
-                    parts.append(_rows_of(path, _frame_of(path, bytes(content), allow_pickle)))
+                    rows = _rows_of(path, _frame_of(path, bytes(content), allow_pickle))
                 except Exception as exc:  # a file that cannot be decoded is reported, not fatal
-                    parts.append(pd.DataFrame({"path": [path], "error": [f"{type(exc).__name__}: {exc}"]}))
-            if parts:
-                yield _typed(pd.concat(parts, ignore_index=True))
+                    rows = pd.DataFrame({"path": [path], "error": [f"{type(exc).__name__}: {exc}"]})
+                yield _typed(rows)
 
     return decode
 
 
 def decode_drop_folder(spark: SparkSession, root: str, allow_pickle: bool = False) -> DataFrame:
-    """Decoded rows of every file of the folder, plus one row with `error` set per file that fails.
+    """Decoded rows of every snapshot file of the folder, plus one row with `error` set per file that fails.
 
+    Files that aren't named like a snapshot are left alone; `audit_timestamps` reports them.
     Use `decoded_rows` for the snapshot rows and `decode_failures` for the report.
     """
     files = _binary_files(spark, root).select(F.regexp_extract("path", _RELATIVE, 1).alias("path"), "content")
-    return files.mapInPandas(_decoder(allow_pickle), DECODED)
+    snapshots = with_parsed_path(files).where(F.col("ts").isNotNull()).select("path", "content")
+    return snapshots.mapInPandas(_decoder(allow_pickle), DECODED)
 
 
 def decoded_rows(decoded: DataFrame) -> DataFrame:

@@ -26,11 +26,6 @@ def read_snapshots(manifest: DataFrame, rows: DataFrame) -> DataFrame:
     return joined.select(*QUOTE_COLUMNS)
 
 
-def with_day(quotes: DataFrame) -> DataFrame:
-    """Adds the calendar day of the snapshot time (wall clock, no zone)."""
-    return quotes.withColumn("day", F.to_date("ts"))
-
-
 def union_feeds(frames) -> DataFrame:
     """Bag union of quote tables by column name; a column missing from one side becomes NULL.
 
