@@ -72,6 +72,29 @@ def test_classes_of_copies(spark, tmp_path):
     assert kept.count() == len(set(expected.values())) + 1
 
 
+def test_similar_texts_of_a_bucket_are_one_class(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK_TEXTS", 40)
+    rng = random.Random(8)
+    # Each text is an earlier one with a few words changed, so that most are unlike any one hub.
+    texts = [words(rng, 120)]
+    while len(texts) < 300:
+        texts.append(changed(rng, rng.choice(texts[-40:]), rng.randrange(1, 5)))
+    texts = [" ".join(text) for text in texts]
+    found = [near.passages(np.frombuffer(text.encode(), np.uint8)) for text in texts]
+    buckets = [set(near.sketches(x)) for x in found]
+    expected = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if expected[i] != expected[j] and buckets[i] & buckets[j] and near.aligned_share(found[i], found[j]) >= 0.8:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if x == high else x for x in expected]
+    rows = near.classes(table(spark, [(i, text, "x", 1) for i, text in enumerate(texts)])).collect()
+    smallest = {}
+    for row in rows:
+        smallest[row.label] = min(row.first_id, smallest.get(row.label, row.first_id))
+    assert {row.first_id: smallest[row.label] for row in rows} == dict(enumerate(expected))
+
+
 def test_chain_of_labels(spark):
     links = spark.createDataFrame([(f"{i:03}", f"{i + 1:03}") for i in range(60)] + [("a", "b")], "text_id string, hub string")
     labels = {row.text_id: row.label for row in near.connect(links).collect()}

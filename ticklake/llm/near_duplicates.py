@@ -8,10 +8,11 @@ order; if it covers 80% of all their passages, the texts are linked. Classes
 are connected texts.
 
 Equal texts are one class from the start and are compared once. Within a bucket
-of candidates, texts are not compared pair by pair but with a hub, the text
-that shares most buckets with others. Buckets whose texts are still in several
-classes are split by a second sketch, and the parts get hubs of their own. Two
-texts with similarity 0.8 share a bucket with a chance of 0.9998.
+of candidates, texts are first compared with a hub, the text that shares most
+buckets with others. Where a bucket's texts are still in several classes, all
+its pairs of different classes are then compared, so that every two similar
+texts of a bucket end in one class. Two texts with similarity 0.8 share a
+bucket with a chance of 0.9998.
 
 Null counts as empty, and empty texts are copies of each other. Texts of fewer
 than five words are one passage.
@@ -32,9 +33,12 @@ from ticklake.llm.texts import POSITION, mixed, occurrences, octets, read_table,
 from ticklake.session import checkpoint_dir, scratch_path
 
 SIMILARITY = 0.8
-SKETCHES, PICKED, REFINED = 12, 3, 3
+SKETCHES, PICKED = 12, 3
 SEEDS = mixed(np.arange(1, 2 * SKETCHES + 1, dtype=np.uint64)).reshape(2, SKETCHES) | np.uint64(1)
 
+# A block holds about so many texts and passages at most; passages are counted in so many lanes.
+BLOCK_TEXTS, BLOCK_PASSAGES, LANES = 500, 500_000, 256
+
 
 def passages(data: np.ndarray) -> np.ndarray:
     """Hashes of a text's five-word passages, the n-th occurrence of each told apart."""
@@ -132,17 +136,42 @@ def check_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.where(similarity("text", "hub_text") >= SIMILARITY).select("text_id", "hub")
 
 
-def narrower(members: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Splits the buckets that hold several classes by one more sketch, in REFINED ways; any text may be a part's hub."""
-    mixed_ones = members.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("several")).where("several")
-    following = F.explode(F.sequence(F.lit(1), F.lit(REFINED))).alias("step")
-    steps = members.join(mixed_ones, "bucket").select(*members.columns, following).join(
-        distinct.select("text_id", F.col("sketch.sketches").alias("sketches")), "text_id"
-    )
-    other = F.get("sketches", (F.col("place") + F.col("step")) % SKETCHES)
-    return steps.withColumn("bucket", F.xxhash64("bucket", "step", other)).select(*members.columns).withColumn(
-        "reach", F.xxhash64("text_id", "bucket")
-    )
+def open_blocks(members: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several classes besides their hub, which has met all others already.
+
+    A bucket's texts are dealt out to blocks, and each pair of blocks (`one`, `other`) is a group of rows. So any
+    two texts of a bucket meet in one group, and no group grows with its bucket.
+    """
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("reach", "text_id"))["text_id"].alias("hub"))
+    rest = members.join(hubs, "bucket").where("text_id <> hub").select("bucket", "text_id", "n_passages", "label")
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_passages") / BLOCK_PASSAGES, F.lit(1.0))).cast("int")
+    several = rest.groupBy("bucket").agg(parts.alias("parts"), (F.min("label") < F.max("label")).alias("several")).where("several")
+    dealt = rest.join(several, "bucket").withColumn("block", F.pmod(F.xxhash64("text_id"), "parts").cast("int"))
+    met = dealt.withColumn("_met", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    pair = F.least("block", "_met").alias("one"), F.greatest("block", "_met").alias("other")
+    return met.select("bucket", *pair, "block", "text_id", "label")
+
+
+def block_links(rows: pa.Table) -> pa.Table:
+    """Links between the classes of a group of `open_blocks` with `text`, enough to connect all similar texts."""
+    found = [passages(octets(text)) for text in rows["text"]]
+    sizes = np.array([len(x) for x in found])
+    lanes = np.stack([np.bincount((x % np.uint64(LANES)).astype(np.int64), minlength=LANES) for x in found]).astype(np.int32)
+    label = np.unique(rows["label"].to_numpy(), return_inverse=True)[1]
+    block, within = rows["block"].to_numpy(), rows["one"][0] == rows["other"][0]
+    links = []
+    for i in range(len(found) - 1):
+        later = np.arange(i + 1, len(found))
+        later = later[(label[later] != label[i]) & (within | (block[later] != block[i]))]
+        later = later[np.minimum(sizes[later], sizes[i]) >= SIMILARITY * np.maximum(sizes[later], sizes[i])]
+        # Two texts have no more passages in common than their lanes have.
+        common = np.minimum(lanes[later], lanes[i]).sum(axis=1)
+        for j in later[common >= SIMILARITY * (sizes[later] + sizes[i] - common)]:
+            if label[j] != label[i] and aligned_share(found[i], found[j]) >= SIMILARITY:
+                links.append((i, j))
+                label[label == label[j]] = label[i]
+    ends = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"text_id": rows["text_id"].take(pa.array(ends[:, 0])), "hub": rows["text_id"].take(pa.array(ends[:, 1]))})
 
 
 def with_text_id(documents: DataFrame) -> DataFrame:
@@ -170,7 +199,7 @@ def classes(documents: DataFrame) -> DataFrame:
     ).write.parquet(f"{path}/sketches")
     distinct = spark.read.parquet(f"{path}/sketches")
 
-    spread = distinct.select("text_id", "sketch.n_passages", F.posexplode("sketch.sketches").alias("place", "bucket"))
+    spread = distinct.select("text_id", "sketch.n_passages", F.explode("sketch.sketches").alias("bucket"))
     spread.join(spread.groupBy("bucket").count().where("count > 1"), "bucket").write.parquet(f"{path}/buckets")
     shared = spark.read.parquet(f"{path}/buckets")
     reach = shared.groupBy("text_id").agg(F.sum("count").alias("reach"))
@@ -181,7 +210,8 @@ def classes(documents: DataFrame) -> DataFrame:
     check_pairs(hub_pairs(members.withColumn("label", F.col("text_id"))), candidates).write.parquet(f"{path}/links/turn=1")
     labels = connect(spark.read.parquet(f"{path}/links/turn=1"))
     labelled = members.join(labels, "text_id", "left").withColumn("label", F.coalesce("label", "text_id"))
-    check_pairs(hub_pairs(narrower(labelled, distinct)), candidates).write.parquet(f"{path}/links/turn=2")
+    blocks = open_blocks(labelled).join(candidates, "text_id").groupBy("bucket", "one", "other")
+    blocks.applyInArrow(block_links, "text_id string, hub string").write.parquet(f"{path}/links/turn=2")
     labels = connect(spark.read.parquet(f"{path}/links"))
     return distinct.join(labels, "text_id", "left").select("text_id", "first_id", F.coalesce("label", "text_id").alias("label"))
 
