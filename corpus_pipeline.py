@@ -17,9 +17,12 @@ from ticklake.session import scratch_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sets `lang` to the predicted language; texts without any language go."""
-    found = languages.predict_language(docs, languages.learn(docs)).where(F.col("lang_pred") != languages.UNKNOWN)
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    """Sets `lang` to the predicted language, if any is known to learn from; texts without a letter go."""
+    model = languages.learn(docs)
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    if model is None:
+        return written
+    return languages.predict_language(written, model).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,6 +26,12 @@ def test_stages_take_effect(spark, tmp_path):
     assert all(row.text == rows[row.doc_id][1] for row in found if row.doc_id != 4)
 
 
+def test_texts_stay_when_no_language_is_known(spark):
+    rows = [(1, "some words", None, "a", 10), (2, "été", None, "b", 3), (3, None, None, "a", None), (4, "123", None, "a", 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(map(tuple, corpus_pipeline.identify_languages(spark, docs, "").collect())) == rows[:2]
+
+
 def test_empty_table(spark, tmp_path):
     write(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
