@@ -27,6 +27,12 @@ def test_likeness_follows_the_shared_part():
     assert fp.likeness(fp.fingerprint(text), fp.fingerprint("")) == 0
 
 
+def test_many_equal_lines():
+    many = fp.fingerprint("\n".join(["word"] * 70_000))
+    assert fp.likeness(many, fp.fingerprint("\n".join(["word"] * 69_999))) == pytest.approx(1)
+    assert fp.likeness(many, fp.fingerprint("\n".join(["word"] * 35_000))) == pytest.approx(0.8, abs=0.001)
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 57])
 def test_query_rows(spark, tmp_path, count):
     texts = [None, "", "é" * 3, words(0, 5000), "a b\nc", "a b\nc"]

@@ -26,9 +26,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ticklake.llm.texts import POSITION, mixed, occurrences, read_table, shingles, word_hashes
 
-# Two 64-bit sums, then the histogram's 16-bit sums.
+# Two 64-bit sums, then the histogram's 32-bit sums.
 WIDE, LANES = 2, 128
-SIZE = 8 * WIDE + 2 * LANES
+SIZE = 8 * WIDE + 4 * LANES
 
 SCHEMA = pa.schema([
     ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
@@ -51,7 +51,7 @@ def paragraph(text: str) -> bytes:
     passages = mixed(passages + occurrences(passages).astype(np.uint64) * POSITION[0])
     signs = (passages >> np.uint64(63)).astype(np.float64) * 2 - 1
     sums = np.bincount((passages % np.uint64(LANES)).astype(np.int64), signs, LANES)
-    return wide.tobytes() + sums.astype(np.int64).astype("<i2").tobytes()
+    return wide.tobytes() + sums.astype(np.int64).astype("<i4").tobytes()
 
 
 def add(*prints: bytes) -> bytes:
@@ -59,14 +59,14 @@ def add(*prints: bytes) -> bytes:
     joined = b"".join(prints)
     rows = np.frombuffer(joined, np.uint8).reshape(-1, SIZE)
     wide = np.ascontiguousarray(rows[:, : 8 * WIDE]).view("<u8").sum(axis=0, dtype="<u8")
-    lanes = np.ascontiguousarray(rows[:, 8 * WIDE :]).view("<i2").sum(axis=0, dtype="<i2")
+    lanes = np.ascontiguousarray(rows[:, 8 * WIDE :]).view("<i4").sum(axis=0, dtype="<i4")
     return wide.tobytes() + lanes.tobytes()
 
 
 def remove(whole: bytes, part: bytes) -> bytes:
     """The fingerprint that is left when a part's paragraphs are taken out."""
     wide = np.frombuffer(whole, "<u8", WIDE) - np.frombuffer(part, "<u8", WIDE)
-    lanes = np.frombuffer(whole, "<i2", offset=8 * WIDE) - np.frombuffer(part, "<i2", offset=8 * WIDE)
+    lanes = np.frombuffer(whole, "<i4", offset=8 * WIDE) - np.frombuffer(part, "<i4", offset=8 * WIDE)
     return wide.tobytes() + lanes.tobytes()
 
 
@@ -74,7 +74,7 @@ def likeness(one: bytes, other: bytes) -> float:
     """Estimated share of passages that two documents have in common, 0 to 1; equal ones have 1."""
     if one == other:
         return 1.0
-    a, b = (np.frombuffer(x, "<i2", offset=8 * WIDE).astype(float) for x in (one, other))
+    a, b = (np.frombuffer(x, "<i4", offset=8 * WIDE).astype(float) for x in (one, other))
     total = a @ a + b @ b
     return float(np.clip(2 * (a @ b) / total, 0, 1)) if total else 0.0
 
