@@ -47,6 +47,18 @@ def test_anchored_spans():
     assert pii.find_spans("The account of token rings is a secret passage.") == []
 
 
+def test_accounts_in_groups():
+    # Published sample IBANs and made-up numbers.
+    for cue, value in (
+        ("IBAN: ", "DE89 3704 0044 0532 0130 00"), ("iban ", "GB82-WEST-1234-5698-7654-32"), ("Konto: ", "DE89370400440532013000"),
+        ("account ", "1234 5678 90"), ("passport no. ", "AB 123456"), ("account number ", "12-3456-78"),
+    ):
+        text = f"My {cue}{value} is new."
+        assert [text[a:b] for kind, a, b in pii.find_spans(text) if kind == "account"] == [value]
+    for text in ("IBAN: DE88 3704 0044 0532 0130 00", "IBAN: DE89 3704 0044 0532 0130", "account 12 34 is new"):
+        assert [x for x in pii.find_spans(text) if x[0] == "account"] == []
+
+
 def test_very_long_texts():
     for text in ("1" * 200_000, "a" * 200_000 + "@", "@" * 50_000, "1." * 50_000, "+1" + " " * 100_000):
         assert [x for x in pii.find_spans(text) if x[0] != "ip"] == []

@@ -46,6 +46,19 @@ NOT_DIGIT = re.compile(r"[^0-9]+")
 USER_URL = re.compile(r"[^\s/?#@\"'<>]{1,256}@[^\s\"'<>]+")
 # What may stand between a cue and its value, and the value: at least six signs with a digit among them.
 ACCOUNT = re.compile(r"(?:\s(?:number|no\.?|nr\.?|#))?\s?[:=]?\s?[\"']?((?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{6,})")
+# The same for a value printed in groups: capitals and digits, with a digit in each group but a short first one.
+GROUPED = re.compile(
+    r"(?:\s(?:number|no\.?|nr\.?|#))?\s?[:=]?\s?[\"']?"
+    r"((?:[A-Z]{1,3}[\x20-])?[A-Z]{0,4}[0-9][A-Z0-9]*+(?:[\x20-][A-Z]{0,4}[0-9][A-Z0-9]*+)*)(?![A-Za-z0-9])"
+)
+IBAN = re.compile(r"(?:\s(?:number|no\.?|nr\.?|#))?\s?[:=]?\s?[\"']?(([A-Za-z]{2})[\x20-]?[0-9]{2})")
+# Signs of an IBAN by country.
+IBAN_SIZES = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
 
 
 @lru_cache(maxsize=1)
@@ -78,6 +91,27 @@ def is_phone(found: str) -> bool:
     return 9 <= len(NOT_DIGIT.sub("", found)) <= 15
 
 
+def iban_at(text: str, at: int) -> tuple[int, int] | None:
+    """The IBAN announced before `at`, in one piece or in groups, if it has its country's length and remainder 97."""
+    head = IBAN.match(text, at)
+    size = head and IBAN_SIZES.get(head[2].upper())
+    if not size:
+        return None
+    found = re.compile(rf"[A-Za-z0-9](?:[\x20-]?[A-Za-z0-9]){{{size - 1}}}(?![A-Za-z0-9])").match(text, head.start(1))
+    signs = found and found[0].replace(" ", "").replace("-", "")
+    return found.span() if signs and int("".join(str(int(x, 36)) for x in signs[4:] + signs[:4])) % 97 == 1 else None
+
+
+def account_at(text: str, at: int, cue: str) -> tuple[int, int] | None:
+    """The value announced by a cue that ends before `at`; after "iban" only a valid one counts."""
+    span = iban_at(text, at)
+    if span or cue == "iban":
+        return span
+    grouped, plain = GROUPED.match(text, at), ACCOUNT.match(text, at)
+    spans = [grouped.span(1)] if grouped and sum(map(str.isalnum, grouped[1])) >= 6 else []
+    return max(spans + ([plain.span(1)] if plain else []), key=lambda x: x[1], default=None)
+
+
 def email_at(text: str, at: int, free: int) -> tuple[int, int] | None:
     """The e-mail address around the at-sign at `at`; it may not start before `free`."""
     domain = DOMAIN.match(text, at + 1)
@@ -101,8 +135,8 @@ def anchored(text: str) -> Iterator[tuple[str, int, int]]:
             found = USER_URL.match(text, last + 1)
             span = found and (last + 1 - size, found.end())
         else:
-            found = None if text[last - size : last - size + 1].isalnum() and last >= size else ACCOUNT.match(text, last + 1)
-            span = found and found.span(1)
+            inside = last >= size and text[last - size].isalnum()
+            span = None if inside else account_at(text, last + 1, lowered[last + 1 - size : last + 1])
         if span and span[0] >= free[kind]:
             free[kind] = span[1]
             yield kind, *span
@@ -114,7 +148,7 @@ ASCII_LOWER = {upper: upper + 32 for upper in range(65, 91)}
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     """All spans of a text as (kind, start, end), by start and then kind.
 
-    An account that overlaps a span of a fixed form is left out: that span covers it.
+    An account within a span of a fixed form is left out: that span covers it.
     """
     if not text:
         return []
@@ -122,7 +156,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     for kind, pattern, valid in (("ip", IP, is_ip), ("card", CARD, is_card), ("phone", PHONE, is_phone)):
         found += [(kind, *match.span()) for match in pattern.finditer(text) if valid(match[0])]
     fixed = [span for span in found if span[0] != "account"]
-    accounts = [x for x in found if x[0] == "account" and not any(x[1] < end and start < x[2] for _, start, end in fixed)]
+    accounts = [x for x in found if x[0] == "account" and not any(start <= x[1] and x[2] <= end for _, start, end in fixed)]
     return sorted(fixed + accounts, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
