@@ -2,7 +2,7 @@
 
 The folder holds the drop-folder listing `snapshot_files`, the decoded rows
 `snapshot_quotes`, the earlier load's ledger `file_done` and dimension
-`company_master`, and the users' `search_terms`, as Parquet. Each job reads
+`company_master`, the users' `search_terms` and the raw files `snapshot_contents`, as Parquet. Each job reads
 only the tables it needs and returns a lazy DataFrame, except the loads, which
 write the warehouse and return their row counts.
 """
@@ -12,15 +12,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.functions.markets import market_alias, market_id, markets_dim
+from ticklake.functions.markets import market_alias, market_id
 from ticklake.operators import bars as bar_ops
 from ticklake.operators import companies as company_ops
 from ticklake.operators import files as file_ops
-from ticklake.operators import indicators, lookup, names, quality, symbols
+from ticklake.operators import indicators, lookup, movements, names, quality, symbols
 from ticklake.operators import ticks as tick_ops
 from ticklake.plans import dashboard, warehouse
 from ticklake.sources import manifest as manifest_ops
-from ticklake.sources import tables
+from ticklake.sources import decoder, tables
 from ticklake.session import scratch_path
 from ticklake.sources.snapshots import read_snapshots as join_snapshots
 
@@ -32,13 +32,6 @@ HISTORY_NAMES = ["VALEXIA"]
 HISTORY_MARKETS = ["paris"]
 RANGE_NAMES = ["NORDANE GROUPE", "MONTÉRIA"]
 RANGE_START, RANGE_END = "2022-03-01", "2022-03-31"
-BAND_DIGITS = 6  # indicator values are reported to 6 decimal places
-
-
-def _round_bands(df: DataFrame, cols=("middle_band", "upper_band", "lower_band")) -> DataFrame:
-    for c in cols:
-        df = df.withColumn(c, F.round(c, BAND_DIGITS))
-    return df
 
 
 # -- sources ---------------------------------------------------------------------------------
@@ -63,6 +56,15 @@ def companies(spark: SparkSession, folder: str) -> DataFrame:
     return company_ops.build_companies(read_snapshots(spark, folder))
 
 
+def decode_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Decodes the raw files into a table in the shared folder, beside a table of those that can't be decoded."""
+    return warehouse.store_decoded_files(tables.snapshot_contents(spark, folder), scratch_path(spark, "drop"))
+
+
+def undecodable_files(spark: SparkSession, folder: str) -> DataFrame:
+    return decoder.undecodable_files(decoder.decode_files(tables.snapshot_contents(spark, folder)))
+
+
 # -- prices, ticks and bars ------------------------------------------------------------------
 
 def clean_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,6 +116,14 @@ def bar_sanity(spark: SparkSession, folder: str) -> DataFrame:
     return bar_ops.bar_sanity(traded_bars(spark, folder))
 
 
+def top_movers(spark: SparkSession, folder: str) -> DataFrame:
+    return movements.top_movers(*_traded_bars_and_companies(spark, folder))
+
+
+def volume_kind(spark: SparkSession, folder: str) -> DataFrame:
+    return movements.volume_kind(read_snapshots(spark, folder))
+
+
 # -- companies -------------------------------------------------------------------------------
 
 def build_companies(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,6 +181,17 @@ def duplicate_symbol_ids(spark: SparkSession, folder: str) -> DataFrame:
     return company_ops.duplicate_symbol_ids(tables.company_master(spark, folder))
 
 
+def company_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return company_ops.company_changes(companies(spark, folder), tables.company_master(spark, folder))
+
+
+def merge_duplicate_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the existing dimension with the ticks and bars it labels, and merges companies that it holds twice."""
+    wh = warehouse.Warehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse.load_under_dimension(wh, read_snapshots(spark, folder), tables.company_master(spark, folder))
+    return warehouse.merge_duplicate_companies(wh)
+
+
 def list_companies(spark: SparkSession, folder: str) -> DataFrame:
     return company_ops.list_companies(companies(spark, folder))
 
@@ -191,15 +212,15 @@ def _company_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def moving_average(spark: SparkSession, folder: str) -> DataFrame:
-    return _round_bands(indicators.moving_average(_company_bars(spark, folder)), ["ma"])
+    return indicators.moving_average(_company_bars(spark, folder))
 
 
 def moving_stddev(spark: SparkSession, folder: str) -> DataFrame:
-    return _round_bands(indicators.moving_stddev(_company_bars(spark, folder)), ["sd"])
+    return indicators.moving_stddev(_company_bars(spark, folder))
 
 
 def bollinger_bands(spark: SparkSession, folder: str) -> DataFrame:
-    return _round_bands(indicators.bollinger_bands(_company_bars(spark, folder)))
+    return indicators.bollinger_bands(_company_bars(spark, folder))
 
 
 def _quotes_of(spark: SparkSession, folder: str, chosen: DataFrame) -> DataFrame:
@@ -217,12 +238,12 @@ def _chosen_bars(spark: SparkSession, folder: str, names: list[str], markets: li
 def candles(spark: SparkSession, folder: str) -> DataFrame:
     bars, built = _chosen_bars(spark, folder, CANDLE_NAMES, CANDLE_MARKETS)
     rows = dashboard.candles(bars, built, CANDLE_NAMES, CANDLE_MARKETS, CANDLE_START, CANDLE_END)
-    return dashboard.order_series(_round_bands(rows))
+    return dashboard.order_series(rows)
 
 
 def candles_all(spark: SparkSession, folder: str) -> DataFrame:
     bars, built = _traded_bars_and_companies(spark, folder)
-    return _round_bands(dashboard.candles_all(bars, built))
+    return dashboard.candles_all(bars, built)
 
 
 def volume_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,7 +372,14 @@ def quarantine_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Writes accepted and rejected quotes apart in the shared folder; all of them with their reason."""
     wh = warehouse.Warehouse(spark, scratch_path(spark, "warehouse"))
     wh.write_checked_quotes(read_snapshots(spark, folder))
-    return quality.quarantine_quotes(wh.checked_quotes())
+    return wh.checked_quotes().select("path", "ts", "symbol", "last", "volume", "reason")
+
+
+def clean_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the cleaned quotes and what each rule did to the shared folder; the cleaned quotes."""
+    wh = warehouse.Warehouse(spark, scratch_path(spark, "warehouse"))
+    wh.write_clean_quotes(read_snapshots(spark, folder))
+    return wh.clean_quotes()
 
 
 # -- warehouse loads -------------------------------------------------------------------------
@@ -374,29 +402,56 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# -- ad-hoc SQL ------------------------------------------------------------------------------
+def load_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Fills a fresh warehouse by a load for each year in which files landed; the stored bars."""
+    root = scratch_path(spark, "warehouse")
+    return warehouse.load_by_landing_year(tables.snapshot_files(spark, folder), tables.snapshot_quotes(spark, folder), root)
 
-# An ad-hoc query: the hours of the day in which most was traded, by market, since a bound day.
-EXAMPLE_SQL = """
-WITH hourly AS (
-    SELECT cid, hour(date) AS hour, volume FROM stocks WHERE date >= :since
+
+def _finished_load(spark: SparkSession, folder: str) -> warehouse.Warehouse:
+    root = scratch_path(spark, "warehouse")
+    warehouse.load_warehouse(tables.snapshot_files(spark, folder), tables.snapshot_quotes(spark, folder), root)
+    return warehouse.Warehouse(spark, root)
+
+
+def load_timings(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs a whole load; the time and rows of each of its phases."""
+    return _finished_load(spark, folder).load_timings()
+
+
+# -- reports on the stored tables --------------------------------------------------------------
+
+def performance_report(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _finished_load(spark, folder)
+    return movements.yearly_performance(wh.daystocks(), wh.companies())
+
+
+# Ticks, companies, volume and turnover of each market by clock hour.
+TRADING_HOURS = """
+WITH hours AS (
+    SELECT alias, hour(date) AS hour, count(*) AS ticks, count(DISTINCT cid) AS companies,
+           sum(volume) AS volume, sum(value * volume) AS turnover
+    FROM stocks JOIN companies ON companies.id = cid JOIN markets ON markets.id = mid
+    GROUP BY alias, hour(date)
 )
-SELECT alias AS market, hour, count(*) AS ticks, sum(volume) AS volume
-FROM hourly JOIN companies ON companies.id = cid JOIN markets ON markets.id = mid
-GROUP BY alias, hour
+SELECT *, row_number() OVER (PARTITION BY alias ORDER BY volume DESC, hour) = 1 AS busiest FROM hours
+"""
+
+
+def trading_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return _finished_load(spark, folder).sql(TRADING_HOURS)
+
+
+# An ad-hoc query with a bound parameter: the most traded companies since a day.
+EXAMPLE_SQL = """
+SELECT companies.name, markets.alias AS market, sum(daystocks.volume) AS volume, max(high) AS high, min(low) AS low
+FROM daystocks JOIN companies ON companies.id = cid JOIN markets ON markets.id = mid
+WHERE date >= :since AND month >= date_format(:since, 'yyyy-MM')
+GROUP BY companies.id, companies.name, markets.alias
 """
 EXAMPLE_ARGS = {"since": date(2021, 1, 1)}
 
 
 def sql_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs the example ad-hoc SQL over companies, markets, ticks and bars built from the folder."""
-    quotes = read_snapshots(spark, folder)
-    built = company_ops.build_companies(quotes)
-    views = {
-        "companies": built,
-        "company_master": tables.company_master(spark, folder),
-        "markets": markets_dim(spark),
-        "stocks": tick_ops.build_ticks(quotes, built),
-        "daystocks": bar_ops.traded_bars(bar_ops.daily_bars(quotes, built)),
-    }
-    return dashboard.sql_query(spark, views, EXAMPLE_SQL, EXAMPLE_ARGS)
+    """Runs the example ad-hoc SQL over the tables of a finished load."""
+    return _finished_load(spark, folder).sql(EXAMPLE_SQL, EXAMPLE_ARGS)

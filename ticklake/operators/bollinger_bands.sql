@@ -1,5 +1,5 @@
 -- uses: traded_bars
-SELECT cid, date, close, round(m, 6) AS middle_band, round(m + 2 * s, 6) AS upper_band, round(m - 2 * s, 6) AS lower_band
+SELECT cid, date, close, m AS middle_band, m + 2 * s AS upper_band, m - 2 * s AS lower_band
 FROM (
   SELECT cid, date, close,
          CASE WHEN count(*) OVER w = 10 AND count(close) OVER w = 10 THEN avg(close) OVER w END AS m,

@@ -100,6 +100,13 @@ def duplicate_symbol_ids(master: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_ids(companies: DataFrame) -> DataFrame:
+    """For each symbol with several ids, the smallest as `kept_id` and the ascending others as `dropped_ids`."""
+    held = companies.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.sort_array(F.collect_set("id")).alias("_ids"))
+    several = held.where(F.size("_ids") >= 2)
+    return several.select("symbol", F.col("_ids")[0].alias("kept_id"), F.expr("slice(_ids, 2, size(_ids) - 1)").alias("dropped_ids"))
+
+
 def assign_company_ids(companies: DataFrame, master: DataFrame) -> DataFrame:
     """Ids for symbols new to the existing dimension, continuing after its largest id."""
     new = companies.select("symbol").join(master.select("symbol"), "symbol", "left_anti")
@@ -132,6 +139,25 @@ def upsert_companies(companies: DataFrame, master: DataFrame, new_ids: DataFrame
     return updated.select(*COMPANY_COLUMNS).unionByName(added)
 
 
+def company_changes(companies: DataFrame, master: DataFrame) -> DataFrame:
+    """What a load of `companies` would change in the existing dimension, one row a symbol of either.
+
+    `status` is 'new', 'duplicate' (held by several existing rows), 'gone', 'changed' (name, market or flag differ,
+    two NULLs being equal) or 'same', the first that applies.
+    """
+    facts = F.struct("name", "mid", "pea")
+    held = master.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.count("*").alias("_rows"), F.min_by(facts, "id").alias("_old"))
+    both = held.join(companies.select("symbol", facts.alias("_new")), "symbol", "full_outer")
+    status = (
+        F.when(F.col("_rows").isNull(), "new")
+        .when(F.col("_rows") > 1, "duplicate")
+        .when(F.col("_new").isNull(), "gone")
+        .when(~F.col("_old").eqNullSafe(F.col("_new")), "changed")
+        .otherwise("same")
+    )
+    return both.select("symbol", status.alias("status"), F.col("_old.name").alias("old_name"), F.col("_new.name").alias("new_name"))
+
+
 def list_companies(companies: DataFrame) -> DataFrame:
     """All company names for selection, duplicates kept; the smallest id is the default choice."""
     smallest = companies.agg(F.min("id")).first()[0]

@@ -33,17 +33,23 @@ def attach_company_id(quotes: DataFrame, companies: DataFrame) -> DataFrame:
     return quotes.join(company_ids(companies), "symbol", "left")
 
 
-def build_ticks(quotes: DataFrame, companies: DataFrame) -> DataFrame:
-    """Tick table rows (date, cid, value, volume) of traded quotes, repeated rows kept."""
+def symbol_ticks(quotes: DataFrame, companies: DataFrame) -> DataFrame:
+    """Ticks of traded quotes as stored: with their symbol, by which a later load can correct their company id."""
     traded = filter_traded(quotes).select("symbol", "ts", "last", "volume")
     return attach_company_id(traded, companies).select(
         F.col("ts").alias("date"),
+        "symbol",
         "cid",
         clean_price(F.col("last")).alias("value"),
         "volume",
     )
 
 
+def build_ticks(quotes: DataFrame, companies: DataFrame) -> DataFrame:
+    """Tick table rows (date, cid, value, volume) of traded quotes, repeated rows kept."""
+    return symbol_ticks(quotes, companies).select(*TICK_COLUMNS)
+
+
 def master_company_ids(master: DataFrame) -> DataFrame:
     """symbol -> cid in an existing dimension: the id when unique, 0 when the symbol is held twice."""
     return (

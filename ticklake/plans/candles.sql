@@ -1,6 +1,6 @@
 -- uses: join_listing
 SELECT name, cid, date, open, close, high, low, volume,
-       round(m, 6) AS middle_band, round(m + 2 * s, 6) AS upper_band, round(m - 2 * s, 6) AS lower_band
+       m AS middle_band, m + 2 * s AS upper_band, m - 2 * s AS lower_band
 FROM (
   SELECT *,
          CASE WHEN count(*) OVER w = 10 AND count(close) OVER w = 10 THEN avg(close) OVER w END AS m,

@@ -9,7 +9,7 @@ the fact rows join the small filtered dimension.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.markets import market_alias
@@ -34,12 +34,18 @@ def filter_markets(df: DataFrame, markets: Sequence[str] | None) -> DataFrame:
 def filter_dates(df: DataFrame, start: date | str | None, end: date | str | None, column: str = "date") -> DataFrame:
     """Rows whose calendar date lies in [start, end]; applied only when both ends are given.
 
-    Comparing the date of a timestamp keeps the whole last day's trading.
+    Comparing the date of a timestamp keeps the whole last day's trading. On the stored ticks and bars the
+    range also applies to the partition column `day` or `month`, so other partitions aren't read.
     """
     if start is None or end is None:
         return df
-    day = F.to_date(F.col(column))
-    return df.where(day.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    rows = df.where(F.to_date(F.col(column)).between(first, last))
+    if "day" in df.columns:
+        rows = rows.where(F.col("day").between(first, last))
+    if "month" in df.columns:
+        rows = rows.where(F.col("month").between(F.date_format(first, "yyyy-MM"), F.date_format(last, "yyyy-MM")))
+    return rows
 
 
 def choose_companies(companies: DataFrame, names: Sequence[str], markets: Sequence[str] | None = None) -> DataFrame:
@@ -99,15 +105,3 @@ def price_history(
 def order_series(df: DataFrame) -> DataFrame:
     """Orders a result by name, date and company, as the last step of a query."""
     return df.orderBy("name", "date", "cid")
-
-
-def sql_query(spark: SparkSession, tables: dict[str, DataFrame], query: str, args: dict | None = None) -> DataFrame:
-    """Runs ad-hoc Spark SQL over the given tables, with bound named parameters (`:name`).
-
-    Values are bound, never pasted into the text, so quotes in them cannot
-    break or change the query. Errors are raised, not turned into text.
-    `spark.sql` runs commands at once, so this is for trusted callers.
-    """
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query, args=args or {})

@@ -5,12 +5,16 @@ Layout under one root folder (any Hadoop-compatible URI):
 - `companies/version=N/`: the company dimension. A replacement is written as
   a new version and then published by adding its number to `companies_current`.
   Readers take the highest number, so they see the old or the new table, never a mix.
+- `quotes/load=N/month=YYYY-MM/`: the quotes that each load read, in order of time.
 - `stocks/day=YYYY-MM-DD/`: ticks, partitioned by calendar day.
 - `daystocks/month=YYYY-MM/`: daily bars, partitioned by month.
-- `file_done/`: the ledger of loaded files, always written after the data.
+- `file_done/load=N/`: the ledger of loaded files, by load and always written after the
+  data. Quotes of a load that isn't in it don't count, so a stopped load is written anew.
 - `feed_listings/`: each feed's latest listing per symbol, kept so a later
   load can merge companies without rereading old quotes.
 - `checked_quotes/rejected=false|true/`: accepted quotes, and the quarantine.
+- `clean_quotes/`, `cleaning_report/`: cleaned quotes, and how many each rule dropped or changed.
+- `load_timings/`: time and rows of each phase of every whole load.
 
 Partitions are replaced with dynamic partition overwrite, so redoing a day
 or a month replaces it whole and never appends a second copy; a rerun of any
@@ -19,35 +23,57 @@ load leaves the tables as one run does.
 
 import logging
 import time
+import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, date, datetime
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, StringType
+from pyspark.sql.types import BooleanType, DateType, IntegerType, StringType
 from pyspark.sql.utils import AnalysisException
 
 from ticklake import schemas
+from ticklake.functions.markets import markets_dim
 from ticklake.operators import bars as bar_ops
 from ticklake.operators import companies as company_ops
 from ticklake.operators import files as file_ops
 from ticklake.operators import ticks as tick_ops
+from ticklake.operators.cleaning import DROP_REASONS, effects, judge_quotes, without_repeats
 from ticklake.operators.quality import reject_reason
 from ticklake.session import checkpoint_dir
+from ticklake.sources.decoder import DECODED_KIND, decode_files, decoded_rows, undecodable_files
+from ticklake.sources.dropfolder import list_drop_folder, read_drop_folder
 from ticklake.sources.manifest import audit_timestamps, snapshot_manifest
 from ticklake.sources.snapshots import read_snapshots
 
 log = logging.getLogger("ticklake.warehouse")
 
+FIRST_LOAD = 1
+ROWS_PER_TASK = 5_000_000
 
-@contextmanager
-def phase(name: str, timings: dict):
-    """Times one load phase and logs it."""
-    start = time.monotonic()
-    yield
-    timings[name] = time.monotonic() - start
-    log.info("phase %s took %.2fs", name, timings[name])
+
+class Phases:
+    """Start and length of each phase of one load."""
+
+    def __init__(self):
+        self.run = uuid.uuid4().hex
+        self.started_at, self.start = datetime.now(UTC), time.monotonic()
+        self.times: dict[str, tuple[datetime, float]] = {}
+
+    @contextmanager
+    def phase(self, name: str):
+        started_at, start = datetime.now(UTC), time.monotonic()
+        yield
+        self.times[name] = (started_at, time.monotonic() - start)
+        log.info("phase %s took %.2fs", name, self.times[name][1])
+
+    def rows(self, counts: dict[str, int], total: int) -> list[tuple]:
+        """A row of `load_timings` for each phase with a count, and one for the load up to now."""
+        times = {name: self.times[name] for name in counts}
+        times["total"] = (self.started_at, time.monotonic() - self.start)
+        numbers = counts | {"total": total}
+        return [(self.run, name, at, numbers[name], took, numbers[name] / took) for name, (at, took) in times.items()]
 
 
 @dataclass
@@ -94,13 +120,45 @@ class Warehouse:
 
     # -- facts ---------------------------------------------------------------------------
 
-    def writers(self) -> int:
-        """Write tasks of a partitioned table: the session's shuffle parallelism.
+    def writers(self, rows: int) -> int:
+        """Write tasks of a table of about so many rows: the session's shuffle parallelism at least.
 
         An explicit count keeps adaptive execution from merging a small
         write into one task that would create every partition folder alone.
         """
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), rows // ROWS_PER_TASK)
+
+    # -- quotes: written once by the load that reads them -----------------------------------
+
+    def last_load(self) -> int:
+        """The number of the latest load with names in the ledger, 0 if there is none."""
+        ledger = self._read("file_done", schemas.with_field(schemas.FILE_DONE, "load", IntegerType()))
+        return 0 if ledger is None else ledger.agg(F.max("load")).first()[0] or 0
+
+    def write_quotes(self, quotes: DataFrame, load: int) -> None:
+        """Writes the quotes that a load has read, by month and in order of time; a rerun replaces them."""
+        (
+            quotes.withColumn("month", F.date_format("ts", "yyyy-MM"))
+            .hint("rebalance", "month")
+            .sortWithinPartitions("month", "ts")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("month")
+            .parquet(self.path(f"quotes/load={load}"))
+        )
+
+    def quotes(self, upto: int, since: int = 1) -> DataFrame:
+        """The stored quotes of some loads, with their `month`."""
+        fields = schemas.with_field(schemas.with_field(schemas.QUOTES, "load", IntegerType()), "month", StringType())
+        stored = self._read("quotes", fields)
+        if stored is None:
+            return self.spark.createDataFrame([], fields).drop("load")
+        return stored.where(F.col("load").between(since, upto)).drop("load")
+
+    def quotes_of_days(self, days: list[date], upto: int) -> DataFrame:
+        """The stored quotes of some days; only the months of those are read."""
+        months = sorted({f"{day:%Y-%m}" for day in days})
+        return self.quotes(upto).where(F.col("month").isin(months) & F.to_date("ts").isin(days))
 
     def stocks(self) -> DataFrame | None:
         return self._read("stocks", schemas.with_field(schemas.STOCKS, "day", DateType()))
@@ -108,18 +166,19 @@ class Warehouse:
     def daystocks(self) -> DataFrame | None:
         return self._read("daystocks", schemas.with_field(schemas.DAYSTOCKS, "month", StringType()))
 
-    def write_stocks(self, ticks: DataFrame, mode: str = "overwrite") -> None:
-        """Writes ticks partitioned by day; `overwrite` replaces only the days present.
+    def write_stocks(self, ticks: DataFrame, rows: int = 0) -> None:
+        """Writes ticks (about `rows`, for the number of tasks) partitioned by day, replacing only the days present.
 
         Range partitioning on (day, cid, time) gives evenly sized write tasks
         even when one day or one company dominates, each task covering a
         contiguous key range (few partition folders per task, sorted row groups).
         """
         (
-            ticks.withColumn("day", F.to_date("date"))
-            .repartitionByRange(self.writers(), "day", "cid", "date")
+            ticks.select(*schemas.STOCKS.fieldNames())
+            .withColumn("day", F.to_date("date"))
+            .repartitionByRange(self.writers(rows), "day", "cid", "date")
             .sortWithinPartitions("day", "cid", "date")
-            .write.mode(mode)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
             .parquet(self.path("stocks"))
@@ -130,7 +189,7 @@ class Warehouse:
         (
             bars.select(*schemas.DAYSTOCKS.fieldNames())
             .withColumn("month", F.date_format("date", "yyyy-MM"))
-            .repartitionByRange(self.writers(), "month", "cid", "date")
+            .hint("rebalance", "month")
             .sortWithinPartitions("month", "cid", "date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -139,13 +198,28 @@ class Warehouse:
         )
 
     def clear_facts(self) -> None:
-        """Empties the ledger first, then ticks and bars, so a load that stops leaves nothing marked as done."""
-        self.write_ledger(self.spark.createDataFrame([], schemas.FILE_DONE))
-        for table, schema, column in (("stocks", schemas.STOCKS, "day"), ("daystocks", schemas.DAYSTOCKS, "month")):
+        """Empties the ledger first, then quotes, ticks and bars, so a load that stops leaves nothing marked as done."""
+        tables = {"file_done": (schemas.FILE_DONE, "load"), "quotes": (schemas.QUOTES, "load")}
+        tables |= {"stocks": (schemas.STOCKS, "day"), "daystocks": (schemas.DAYSTOCKS, "month")}
+        for table, (schema, column) in tables.items():
             empty = self.spark.createDataFrame([], schema).withColumn(column, F.lit(None).cast("string"))
             writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
             writer.partitionBy(column).parquet(self.path(table))
 
+    def relabel(self, ids: DataFrame) -> None:
+        """Gives the stored ticks and bars of some symbols (symbol, cid) their final company id.
+
+        Only partitions with a row to change are rewritten; their list is bounded by the calendar.
+        """
+        final = ids.select("symbol", F.col("cid").alias("_final"))
+        for table, column, write in (("stocks", "day", self.write_stocks), ("daystocks", "month", self.write_daystocks)):
+            stored = getattr(self, table)()
+            wrong = stored.join(final, "symbol").where(~F.col("cid").eqNullSafe(F.col("_final")))
+            parts = [row[0] for row in wrong.select(column).distinct().collect()]
+            if parts:
+                labelled = stored.where(F.col(column).isin(parts)).join(final, "symbol", "left")
+                write(_materialize(labelled.withColumn("cid", F.coalesce("_final", "cid")).drop("_final", column)))
+
     def empty_partitions(self, table: str, schema, column: str, values: list) -> None:
         """Replaces partitions by empty ones; a dynamic overwrite leaves those alone that get no rows."""
         for value in values:
@@ -156,11 +230,9 @@ class Warehouse:
     def ledger(self) -> DataFrame | None:
         return self._read("file_done", schemas.FILE_DONE)
 
-    def write_ledger(self, ledger: DataFrame) -> None:
-        ledger.select("name").write.mode("overwrite").parquet(self.path("file_done"))
-
-    def append_ledger(self, names: DataFrame) -> None:
-        names.select("name").write.mode("append").parquet(self.path("file_done"))
+    def append_ledger(self, names: DataFrame, load: int) -> None:
+        """Adds the names of files that a load has stored."""
+        names.select("name").write.mode("append").parquet(self.path(f"file_done/load={load}"))
 
     def feed_listings(self) -> DataFrame | None:
         return self._read("feed_listings", schemas.FEED_LISTINGS)
@@ -171,14 +243,62 @@ class Warehouse:
     # -- quarantine -----------------------------------------------------------------------
 
     def write_checked_quotes(self, quotes: DataFrame) -> None:
-        """Writes accepted and rejected quotes apart, in one pass; a rerun replaces both."""
-        judged = quotes.withColumn("rejected", reject_reason().isNotNull())
+        """Writes accepted quotes, and rejected ones with their `reason`, apart and in one pass; a rerun replaces both."""
+        judged = quotes.withColumn("reason", reject_reason()).withColumn("rejected", F.col("reason").isNotNull())
         writer = judged.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy("rejected").parquet(self.path("checked_quotes"))
 
     def checked_quotes(self) -> DataFrame | None:
         """All checked quotes; `rejected` tells the quarantine from the accepted ones."""
-        return self._read("checked_quotes", schemas.with_field(schemas.QUOTES, "rejected", BooleanType()))
+        kinds = schemas.with_field(schemas.with_field(schemas.QUOTES, "reason", StringType()), "rejected", BooleanType())
+        return self._read("checked_quotes", kinds)
+
+    # -- cleaned quotes ---------------------------------------------------------------------
+
+    def write_clean_quotes(self, quotes: DataFrame) -> dict[str, int]:
+        """Cleans quotes into the table `clean_quotes` and counts the effect of every rule in the same pass.
+
+        The counts are also stored, as the table `cleaning_report` (rule, quotes).
+        """
+        seen = Observation("cleaning")
+        judged = judge_quotes(quotes).observe(seen, *effects())
+        without_repeats(judged).write.mode("overwrite").parquet(self.path("clean_quotes"))
+        counts = dict.fromkeys([*DROP_REASONS, "renamed", "kept"], 0) | seen.get
+        counts["repeated"] = counts.pop("kept") - self.clean_quotes().count()
+        self.spark.createDataFrame(list(counts.items()), "rule string, quotes long").coalesce(1).write.mode("overwrite").parquet(
+            self.path("cleaning_report")
+        )
+        return counts
+
+    def clean_quotes(self) -> DataFrame | None:
+        return self._read("clean_quotes", schemas.CLEAN_QUOTES)
+
+    # -- log of loads -----------------------------------------------------------------------
+
+    def log_timings(self, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, schemas.LOAD_TIMINGS).coalesce(1).write.mode("append").parquet(self.path("load_timings"))
+
+    def load_timings(self) -> DataFrame | None:
+        return self._read("load_timings", schemas.LOAD_TIMINGS)
+
+    # -- SQL --------------------------------------------------------------------------------
+
+    def sql(self, query: str, args: dict | None = None) -> DataFrame:
+        """Runs Spark SQL over the stored tables `companies`, `markets`, `stocks` and `daystocks`.
+
+        Named parameters (`:name`) are bound, never pasted into the text. The tables are views of a session of
+        their own with the caller's settings, so views of the caller stay as they are and aren't seen. Errors are
+        raised. Commands run at once, so this is for trusted callers.
+        """
+        session = self.spark.newSession()
+        for name, value in self.spark.conf.getAll.items():
+            if session.conf.isModifiable(name):
+                session.conf.set(name, value)
+        own = Warehouse(session, self.root)
+        for name, table in {"companies": own.companies(), "stocks": own.stocks(), "daystocks": own.daystocks()}.items():
+            table.createOrReplaceTempView(name)
+        markets_dim(session).createOrReplaceTempView("markets")
+        return session.sql(query, args=args or {})
 
     def counts(self) -> DataFrame:
         """Rows per stored table."""
@@ -192,10 +312,9 @@ class Warehouse:
         return self.spark.createDataFrame(rows, "table string, rows long")
 
 
-def _report_rejects(files: DataFrame, manifest: DataFrame, quotes: DataFrame) -> None:
+def _report_rejects(files: DataFrame, manifest: DataFrame, loaded: int) -> None:
     rejected = audit_timestamps(files).where(F.col("reason") != "year_mismatch").count()
-    unreadable = manifest.join(file_ops.loaded_paths(quotes), "path", "left_anti").count()
-    log.info("skipped %d files with unparseable names; %d listed files hold no rows", rejected, unreadable)
+    log.info("skipped %d files with unparseable names; %d listed files hold no rows", rejected, manifest.count() - loaded)
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -205,55 +324,44 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 
 def load_warehouse(files: DataFrame, rows: DataFrame, root: str, month_batches: int | None = None) -> DataFrame:
-    """Whole load: companies, then ticks by day and bars by month, then the ledger.
+    """Whole load: the quotes, companies, then ticks by day and bars by month, then the ledger.
 
     Every listed snapshot is read; unparseable names and files without rows
-    are reported and never enter the ledger. The quotes are decoded once and
-    persisted for the three writes. With `month_batches`, months are loaded in
-    groups of that many, each group's ledger names appended after its data,
-    so a stopped load keeps its finished groups (see `resume_load`). A rerun
-    overwrites everything: the tables equal those of one run.
+    are reported and never enter the ledger. The quotes are stamped and stored
+    once, and the other tables are built from the stored ones. With
+    `month_batches`, months are loaded in groups of that many, each group's
+    ledger names appended after its data, so a stopped load keeps its finished
+    groups (see `resume_load`). A rerun overwrites everything but the log of
+    loads: the tables equal those of one run. Returns the rows of each table.
     """
-    spark = files.sparkSession
-    wh = Warehouse(spark, root)
-    timings: dict[str, float] = {}
-    manifest = snapshot_manifest(files).persist(StorageLevel.MEMORY_AND_DISK)
-    quotes = read_snapshots(manifest, rows).persist(StorageLevel.MEMORY_AND_DISK)
-    _report_rejects(files, manifest, quotes)
-
+    wh, phases = Warehouse(files.sparkSession, root), Phases()
+    manifest = snapshot_manifest(files)
     wh.clear_facts()
-    with phase("companies", timings):
+    with phases.phase("quotes"):
+        wh.write_quotes(read_snapshots(manifest, rows), FIRST_LOAD)
+        quotes = wh.quotes(FIRST_LOAD)
+        size = quotes.count()
+    with phases.phase("companies"):
         wh.write_feed_listings(company_ops.feed_listings(quotes))
         companies = wh.replace_companies(company_ops.build_companies_from_listings(wh.feed_listings()))
-        log.info("companies: %d", companies.count())
-
+        counts = {"companies": companies.count()}
     if month_batches is None:
-        ticks = tick_ops.build_ticks(quotes, companies)
-        # Bars are one row per symbol and day: kept for the write and the count.
-        bars = bar_ops.traded_bars(bar_ops.daily_bars(quotes, companies)).persist(StorageLevel.MEMORY_AND_DISK)
-        ledger = file_ops.loaded_paths(quotes).select(F.col("path").alias("name"))
-        with phase("stocks", timings):
-            wh.write_stocks(ticks)
-        with phase("daystocks", timings):
-            wh.write_daystocks(bars)
-        with phase("file_done", timings):
-            wh.write_ledger(ledger)
-        # Counted from the persisted inputs rather than by listing the written partitions;
-        # a tick is a traded quote (the company lookup keeps every row).
-        counts = [("companies", companies.count()), ("stocks", tick_ops.filter_traded(quotes).count()),
-                  ("daystocks", bars.count()), ("file_done", ledger.count())]
-        bars.unpersist()
-        result = spark.createDataFrame(counts, "table string, rows long")
+        with phases.phase("stocks"):
+            wh.write_stocks(tick_ops.symbol_ticks(quotes, companies), size)
+            # A tick is a traded quote: the company lookup keeps every row.
+            counts["stocks"] = tick_ops.filter_traded(quotes).count()
+        with phases.phase("daystocks"):
+            wh.write_daystocks(bar_ops.traded_bars(bar_ops.daily_bars(quotes, companies)))
+            counts["daystocks"] = wh.daystocks().count()
+        with phases.phase("file_done"):
+            wh.append_ledger(file_ops.loaded_paths(quotes).select(F.col("path").alias("name")), FIRST_LOAD)
+            counts["file_done"] = wh.ledger().count()
+        wh.log_timings(phases.rows(counts, size))
     else:
-        _load_months(wh, manifest, quotes, companies, month_batches, timings)
-        result = wh.counts()
-
-    result = result.persist()
-    result.count()
-    manifest.unpersist()
-    quotes.unpersist()
-    log.info("load finished: %s", ", ".join(f"{k} {v:.2f}s" for k, v in timings.items()))
-    return result
+        _load_months(wh, manifest, quotes, companies, month_batches, phases)
+        counts = {row.table: row.rows for row in wh.counts().collect()}
+    _report_rejects(files, manifest, counts["file_done"])
+    return wh.spark.createDataFrame(list(counts.items()), "table string, rows long")
 
 
 def months_of(manifest: DataFrame) -> list[str]:
@@ -261,17 +369,17 @@ def months_of(manifest: DataFrame) -> list[str]:
     return [r[0] for r in manifest.select(F.date_format("day", "yyyy-MM")).distinct().orderBy(1).collect()]
 
 
-def _load_months(wh: Warehouse, manifest: DataFrame, quotes: DataFrame, companies: DataFrame, group: int, timings) -> None:
+def _load_months(wh: Warehouse, manifest: DataFrame, quotes: DataFrame, companies: DataFrame, group: int, phases: Phases) -> None:
     """Loads whole months in groups; each group's facts are written before its ledger names."""
     months = months_of(manifest)
     for i in range(0, len(months), group):
         chosen = months[i : i + group]
-        part = quotes.where(F.date_format(F.to_date("ts"), "yyyy-MM").isin(chosen))
-        with phase(f"months {chosen[0]}..{chosen[-1]}", timings):
-            wh.write_stocks(tick_ops.build_ticks(part, companies))
+        part = quotes.where(F.col("month").isin(chosen))
+        with phases.phase(f"months {chosen[0]}..{chosen[-1]}"):
+            wh.write_stocks(tick_ops.symbol_ticks(part, companies), part.count())
             wh.write_daystocks(bar_ops.traded_bars(bar_ops.daily_bars(part, companies)))
             names = file_ops.loaded_paths(part).select(F.col("path").alias("name"))
-            wh.append_ledger(names.join(wh.ledger(), "name", "left_anti"))
+            wh.append_ledger(names.join(wh.ledger(), "name", "left_anti"), FIRST_LOAD)
 
 
 def resume_load(files: DataFrame, rows: DataFrame, root: str, month_batches: int | None = None) -> DataFrame:
@@ -289,23 +397,24 @@ def resume_load(files: DataFrame, rows: DataFrame, root: str, month_batches: int
     ledger = wh.ledger()
     if ledger is None or wh.companies() is None:
         return load_warehouse(files, rows, root, month_batches)
-    timings: dict[str, float] = {}
-    manifest = snapshot_manifest(files).persist(StorageLevel.MEMORY_AND_DISK)
-    quotes = read_snapshots(manifest, rows).persist(StorageLevel.MEMORY_AND_DISK)
-    with phase("companies", timings):
+    phases = Phases()
+    manifest = snapshot_manifest(files)
+    # The stopped load may not have stored all quotes.
+    wh.write_quotes(read_snapshots(manifest, rows), FIRST_LOAD)
+    quotes = wh.quotes(FIRST_LOAD)
+    with phases.phase("companies"):
         wh.write_feed_listings(company_ops.feed_listings(quotes))
         built = _materialize(company_ops.build_companies_from_listings(wh.feed_listings()))
         if not wh.companies().select("symbol", "id").exceptAll(built.select("symbol", "id")).isEmpty():
             wh.clear_facts()
+            wh.write_quotes(read_snapshots(manifest, rows), FIRST_LOAD)
         companies = wh.replace_companies(built)
     done = wh.ledger().select(F.col("name").alias("path"))
     pending = manifest.join(file_ops.loaded_paths(quotes), "path", "left_semi").join(done, "path", "left_anti")
     unfinished = months_of(pending)
     if unfinished:
         todo = manifest.where(F.date_format("day", "yyyy-MM").isin(unfinished))
-        _load_months(wh, todo, quotes, companies, month_batches or len(unfinished), timings)
-    manifest.unpersist()
-    quotes.unpersist()
+        _load_months(wh, todo, wh.quotes(FIRST_LOAD), companies, month_batches or len(unfinished), phases)
     return wh.counts()
 
 
@@ -316,69 +425,100 @@ def incremental_load(
 
     Companies are upserted first (existing ids kept, new symbols numbered
     after the largest id). Each affected day is rebuilt from all of its
-    quotes, loaded before or pending: its tick partition is replaced, and its
-    bars replace the old ones within their month, whose other days are kept.
-    The ledger gains the newly loaded files last. Returns the rebuilt bars
-    (symbol, date, cid, open, close, high, low, volume). With nothing pending,
-    nothing changes.
+    quotes: those of earlier loads are read from the warehouse, the others from
+    `rows`. Its tick partition is replaced, and its bars replace the old ones
+    within their month, whose other days are kept. Ticks and bars of other days
+    get the ids of symbols that had none before. The ledger gains the newly
+    loaded files last. Returns the rebuilt bars (symbol, date, cid, open, close,
+    high, low, volume). With nothing pending, nothing changes.
     """
-    spark = files.sparkSession
-    wh = Warehouse(spark, root)
+    wh = Warehouse(files.sparkSession, root)
+    before, load = wh.last_load(), wh.last_load() + 1
     manifest = snapshot_manifest(files)
     pending = file_ops.pending_files(manifest, ledger)
-    days = _materialize(pending.select("day").distinct())
-
-    quotes = read_snapshots(manifest, rows)
-    stored_listings = wh.feed_listings()
-    fresh_listings = company_ops.feed_listings(quotes.join(F.broadcast(days), F.to_date("ts") == days["day"], "left_semi"))
-    if stored_listings is None:
-        listings = company_ops.feed_listings(quotes)
+    # The affected days are few: bounded by the calendar.
+    days = sorted(row.day for row in pending.select("day").distinct().collect())
+    stored = file_ops.loaded_paths(wh.quotes_of_days(days, before))
+    unread = manifest.where(F.col("day").isin(days)).join(stored, "path", "left_anti")
+    wh.write_quotes(read_snapshots(unread, rows), load)
+
+    old_listings = wh.feed_listings()
+    if old_listings is None:
+        listings = company_ops.feed_listings(read_snapshots(manifest, rows))
     else:
-        listings = merge_listings(stored_listings, fresh_listings)
+        listings = merge_listings(old_listings, company_ops.feed_listings(wh.quotes(load, since=load)))
     listings = _materialize(listings)
     built = company_ops.build_companies_from_listings(listings)
-    new_ids = company_ops.assign_company_ids(built, master)
-    companies = _materialize(company_ops.upsert_companies(built, master, new_ids))
-    wh.replace_companies(companies)
+    new_ids = _materialize(company_ops.assign_company_ids(built, master))
+    companies = wh.replace_companies(_materialize(company_ops.upsert_companies(built, master, new_ids)))
     wh.write_feed_listings(listings)
 
-    # The affected days are few (bounded by the calendar), so they are broadcast;
-    # their quotes feed both the tick and the bar rewrite, so they are kept.
-    day_quotes = quotes.join(F.broadcast(days), F.to_date("ts") == days["day"], "left_semi").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    day_quotes = wh.quotes_of_days(days, load)
     smallest_ids = companies.groupBy("symbol").agg(F.min("id").alias("id"))
-    wh.write_stocks(tick_ops.build_ticks(day_quotes, smallest_ids))
-    traded_days = tick_ops.filter_traded(day_quotes).select(F.to_date("ts").alias("day")).distinct()
-    untraded = [row.day for row in days.join(traded_days, "day", "left_anti").collect()]
-    wh.empty_partitions("stocks", schemas.STOCKS, "day", untraded)
+    wh.write_stocks(tick_ops.symbol_ticks(day_quotes, smallest_ids), day_quotes.count())
+    traded = {row.day for row in tick_ops.filter_traded(day_quotes).select(F.to_date("ts").alias("day")).distinct().collect()}
+    wh.empty_partitions("stocks", schemas.STOCKS, "day", [day for day in days if day not in traded])
     rebuilt = _materialize(bar_ops.traded_bars(bar_ops.daily_bars(day_quotes, smallest_ids)))
-    old = wh.daystocks()
+    bars, old = rebuilt, wh.daystocks()
+    months = sorted({f"{day:%Y-%m}" for day in days})
     if old is not None:
-        months = days.select(F.date_format("day", "yyyy-MM").alias("month")).distinct()
-        kept = (
-            old.join(F.broadcast(months), "month", "left_semi")
-            .join(F.broadcast(days), old["date"] == days["day"], "left_anti")
-            .drop("month")
-        )
+        kept = old.where(F.col("month").isin(months) & ~F.col("date").isin(days)).drop("month")
         bars = _materialize(kept.unionByName(rebuilt))
-        wh.write_daystocks(bars)
-        filled = bars.select(F.date_format("date", "yyyy-MM").alias("month")).distinct()
-        emptied = [row.month for row in months.join(filled, "month", "left_anti").collect()]
-        wh.empty_partitions("daystocks", schemas.DAYSTOCKS, "month", emptied)
-    else:
-        wh.write_daystocks(rebuilt)
-    # The new ledger is materialized first: `ledger` may be the very table being replaced.
-    new_ledger = _materialize(file_ops.update_ledger(ledger, pending, rows))
-    loaded = pending.select("path").join(file_ops.loaded_paths(rows), "path", "left_semi").count()
-    stored = wh.ledger()
-    if stored is None:
-        wh.write_ledger(new_ledger)
-    else:
-        wh.append_ledger(new_ledger.join(stored, "name", "left_anti"))
-    day_quotes.unpersist()
-    log.info("incremental load: %d files loaded", loaded)
-    return rebuilt.select("symbol", "date", "cid", "open", "close", "high", "low", "volume")
+    wh.write_daystocks(bars)
+    filled = {row.month for row in bars.select(F.date_format("date", "yyyy-MM").alias("month")).distinct().collect()}
+    wh.empty_partitions("daystocks", schemas.DAYSTOCKS, "month", [month for month in months if month not in filled])
+    if before:
+        wh.relabel(new_ids.select("symbol", F.col("id").alias("cid")))
+
+    # The new ledger is materialized first: `ledger` may be the very table that gains the names.
+    done = _materialize(file_ops.update_ledger(ledger, pending, day_quotes))
+    known = wh.ledger()
+    wh.append_ledger(done if known is None else done.join(known, "name", "left_anti"), load)
+    log.info("incremental load %d: %d affected days", load, len(days))
+    return rebuilt.select(*bar_ops.BAR_COLUMNS)
+
+
+def load_by_landing_year(files: DataFrame, rows: DataFrame, root: str) -> DataFrame:
+    """Fills a fresh warehouse by one load for each calendar year in which files landed; the stored bars.
+
+    The first is a whole load, the others are incremental, and each sees only the files landed by its end. So late
+    files revise, add or remove bars of earlier loads, and company ids stay as first given.
+    """
+    wh = Warehouse(files.sparkSession, root)
+    landed = F.year("landed_at")
+    years = sorted(row[0] for row in files.select(landed).where(landed.isNotNull()).distinct().collect())
+    load_warehouse(files.where(landed == years[0]) if years else files.limit(0), rows, root)
+    for year in years[1:]:
+        incremental_load(files.where(landed <= year), rows, wh.ledger(), wh.companies(), root)
+    return wh.daystocks().select(*bar_ops.BAR_COLUMNS)
+
+
+def load_under_dimension(wh: Warehouse, quotes: DataFrame, master: DataFrame) -> None:
+    """Stores an existing company dimension with the ticks and bars of `quotes`, labelled by it.
+
+    A symbol that the dimension holds twice gets 0 as company id, since neither row can be told to be right.
+    """
+    wh.replace_companies(master)
+    ids = tick_ops.master_company_ids(master).withColumnRenamed("cid", "id")
+    wh.write_stocks(tick_ops.symbol_ticks(quotes, ids))
+    wh.write_daystocks(bar_ops.traded_bars(bar_ops.daily_bars(quotes, ids)))
+
+
+def merge_duplicate_companies(wh: Warehouse) -> DataFrame:
+    """Leaves each symbol one company id, the smallest, and gives it to the symbol's stored ticks and bars.
+
+    Returns the merged symbols with `kept_id`, `dropped_ids` and their number of stored `ticks`. Companies that share
+    only a name stay apart, and so do those without a symbol. A second run finds nothing to merge.
+    """
+    companies = wh.companies()
+    merged = _materialize(company_ops.duplicate_ids(companies))
+    if merged.isEmpty():
+        return merged.withColumn("ticks", F.lit(0).cast("long"))
+    wh.relabel(merged.select("symbol", F.col("kept_id").alias("cid")))
+    dropped = merged.select(F.explode("dropped_ids").alias("id"))
+    wh.replace_companies(_materialize(companies.join(dropped, "id", "left_anti")))
+    ticks = wh.stocks().groupBy("symbol").agg(F.count("*").alias("ticks"))
+    return merged.join(ticks, "symbol", "left").withColumn("ticks", F.coalesce("ticks", F.lit(0)))
 
 
 def merge_listings(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -388,20 +528,25 @@ def merge_listings(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return latest.select("feed", "symbol", "_l.name", "_l.ts", "_l.path", "_l.pea", "_l.kept")
 
 
-def load_drop_folder(
-    spark: SparkSession, drop_root: str, root: str, allow_pickle: bool = False, month_batches: int | None = None
-) -> DataFrame:
+def store_decoded_files(contents: DataFrame, root: str) -> DataFrame:
+    """Decodes raw snapshot files (path, content) into the table `decoded_files`; returns its rows.
+
+    Files that can't be decoded are listed in the table `undecodable_files`, with their reason. Each file is
+    decoded once.
+    """
+    path = f"{root.rstrip('/')}/decoded_files"
+    decoded = decode_files(contents).withColumn("failed", F.col("reason").isNotNull())
+    decoded.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("failed").parquet(path)
+    stored = contents.sparkSession.read.schema(f"{DECODED_KIND}, failed boolean").parquet(path)
+    undecodable_files(stored.where("failed")).write.mode("overwrite").parquet(f"{root.rstrip('/')}/undecodable_files")
+    return decoded_rows(stored.where("NOT failed"))
+
+
+def load_drop_folder(spark: SparkSession, drop_root: str, root: str, month_batches: int | None = None) -> DataFrame:
     """Whole load straight from a folder of snapshot files: list, decode on executors, load.
 
     Files that cannot be decoded are listed in the table `undecodable_files`
-    and, holding no rows, never enter the ledger. Pickled snapshots are decoded only with `allow_pickle`.
+    and, holding no rows, never enter the ledger.
     """
-    from ticklake.sources.dropfolder import decode_drop_folder, decode_failures, decoded_rows, list_drop_folder
-
-    decoded = decode_drop_folder(spark, drop_root, allow_pickle).persist(StorageLevel.MEMORY_AND_DISK)
-    failures = f"{root.rstrip('/')}/undecodable_files"
-    decode_failures(decoded).write.mode("overwrite").parquet(failures)
-    log.warning("files that cannot be decoded: %d, listed in %s", spark.read.parquet(failures).count(), failures)
-    counts = load_warehouse(list_drop_folder(spark, drop_root), decoded_rows(decoded), root, month_batches)
-    decoded.unpersist()
-    return counts
+    rows = store_decoded_files(read_drop_folder(spark, drop_root), root)
+    return load_warehouse(list_drop_folder(spark, drop_root), rows, root, month_batches)

@@ -5,6 +5,7 @@ instead of being silently re-inferred.
 """
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
     DoubleType,
@@ -14,6 +15,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 
@@ -82,12 +84,16 @@ SEARCH_TERMS = _schema(
     ("asked_at", TimestampNTZType()),
 )
 
+# Raw snapshot files with their bytes.
+SNAPSHOT_CONTENTS = _schema(("path", StringType()), ("content", BinaryType()))
+
 INPUTS = {
     "snapshot_files": SNAPSHOT_FILES,
     "snapshot_quotes": SNAPSHOT_QUOTES,
     "file_done": FILE_DONE,
     "company_master": COMPANY_MASTER,
     "search_terms": SEARCH_TERMS,
+    "snapshot_contents": SNAPSHOT_CONTENTS,
 }
 
 # Stored tables of the warehouse.
@@ -101,6 +107,7 @@ COMPANIES = _schema(
 
 STOCKS = _schema(
     ("date", TimestampNTZType()),
+    ("symbol", StringType()),
     ("cid", LongType()),
     ("value", DoubleType()),
     ("volume", LongType()),
@@ -132,3 +139,22 @@ FEED_LISTINGS = _schema(
     ("pea", BooleanType()),
     ("kept", BooleanType()),
 )
+
+# One row per phase of each whole load.
+LOAD_TIMINGS = _schema(
+    ("run", StringType()),
+    ("phase", StringType()),
+    ("started_at", TimestampType()),
+    ("rows", LongType()),
+    ("seconds", DoubleType()),
+    ("rows_per_second", DoubleType()),
+)
+
+# Quotes after cleaning.
+CLEAN_QUOTES = _schema(
+    ("ts", TimestampNTZType()),
+    ("symbol", StringType()),
+    ("name", StringType()),
+    ("price", DoubleType()),
+    ("volume", LongType()),
+)

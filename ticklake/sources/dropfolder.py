@@ -1,24 +1,10 @@
-"""A drop folder of snapshot files: its listing, and the decoded rows of its files.
+"""A drop folder of snapshot files: its listing, and the contents of its files.
 
-Files are named `<year folder>/<feed> <YYYY-MM-DD HH:MM:SS.ffffff>.<ext>` and each
-holds one table of listings (row label = symbol; columns symbol, name, last,
-volume). The listing comes from Spark's `binaryFile` source without reading any
-content; decoding runs on the executors with `mapInPandas`, one Arrow batch of
-files at a time, so files are never gathered on Spark's driver.
-
-Supported encodings, by extension: Parquet (`.parquet`), CSV (`.csv`, optionally
-compressed), and pickled pandas frames (any other name, compression inferred
-from `.bz2`, `.gz`, `.xz`, `.zst`). Unpickling runs code from the file, so it is
-off unless `allow_pickle=True` is passed for a folder you trust.
+Files are named `<year folder>/<feed> <YYYY-MM-DD HH:MM:SS.ffffff>` and an ending
+that tells their form (see `decoder`). Both come from Spark's `binaryFile` source:
+the listing without reading any content, the contents on the executors.
 """
 
-import bz2
-import gzip
-import io
-import lzma
-import pickle
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +14,6 @@ from ticklake.sources.manifest import with_parsed_path
 # one can. These options only apply to `file:` paths.
 LOCAL_FS_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
-DECODED = "path string, index_symbol string, symbol string, name string, last string, volume bigint, error string"
-
 _RELATIVE = r"([^/]*/[^/]*)$"  # '<year folder>/<file name>': the last two path segments
 
 
@@ -51,99 +35,7 @@ def list_drop_folder(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _decompress(name: str, data: bytes) -> bytes:
-    if name.endswith(".bz2"):
-        return bz2.decompress(data)
-    if name.endswith(".gz"):
-        return gzip.decompress(data)
-    if name.endswith(".xz"):
-        return lzma.decompress(data)
-    if name.endswith(".zst"):
-        import zstandard
-
-        return zstandard.ZstdDecompressor().stream_reader(io.BytesIO(data)).read()
-    return data
-
-
-def _frame_of(name: str, data: bytes, allow_pickle: bool) -> pd.DataFrame:
-    if not data:
-        raise ValueError("empty file")
-    if name.endswith(".parquet"):
-        return pd.read_parquet(io.BytesIO(data))
-    raw = _decompress(name, data)
-    stem = name.rsplit(".", 1)[0] if name.endswith((".bz2", ".gz", ".xz", ".zst")) else name
-    if stem.endswith(".csv"):
-        return pd.read_csv(io.BytesIO(raw), index_col=0, dtype={"last": str}, keep_default_na=False, na_values=[""])
-    if not allow_pickle:
-        raise ValueError("pickled snapshot; pass allow_pickle=True for a trusted folder")
-    frame = pickle.loads(raw)
-    if not isinstance(frame, pd.DataFrame):
-        raise ValueError(f"not a table: {type(frame).__name__}")
-    return frame
-
-
-def _text(value):
-    """A price as text, NULL kept: numbers become their shortest decimal form."""
-    if value is None or (isinstance(value, float) and pd.isna(value)):
-        return None
-    return str(value)
-
-
-def _rows_of(path: str, frame: pd.DataFrame) -> pd.DataFrame:
-    out = pd.DataFrame(
-        {
-            "path": path,
-            "index_symbol": [None if pd.isna(i) else str(i) for i in frame.index],
-            "symbol": frame["symbol"].astype(object).where(frame["symbol"].notna(), None).values,
-            "name": frame["name"].astype(object).where(frame["name"].notna(), None).values,
-            "last": [_text(v) for v in frame["last"]],
-            "volume": pd.to_numeric(frame["volume"], errors="coerce").astype("Int64").values,
-            "error": None,
-        }
-    )
-    return out
-
-
-_TEXT_COLUMNS = ["path", "index_symbol", "symbol", "name", "last", "error"]
-
-
-def _typed(frame: pd.DataFrame) -> pd.DataFrame:
-    """Output batch with one plain type per column (text as str/None, volume as nullable int)."""
-    frame = frame.reindex(columns=["path", "index_symbol", "symbol", "name", "last", "volume", "error"])
-    out = pd.DataFrame({c: [None if pd.isna(v) else str(v) for v in frame[c]] for c in _TEXT_COLUMNS})
-    out["volume"] = pd.array([None if pd.isna(v) else int(v) for v in frame["volume"]], dtype="Int64")
-    return out[["path", "index_symbol", "symbol", "name", "last", "volume", "error"]]
-
-
-def _decoder(allow_pickle: bool):
-    def decode(batches):
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                try:
-                    rows = _rows_of(path, _frame_of(path, bytes(content), allow_pickle))
-                except Exception as exc:  # a file that cannot be decoded is reported, not fatal
-                    rows = pd.DataFrame({"path": [path], "error": [f"{type(exc).__name__}: {exc}"]})
-                yield _typed(rows)
-
-    return decode
-
-
-def decode_drop_folder(spark: SparkSession, root: str, allow_pickle: bool = False) -> DataFrame:
-    """Decoded rows of every snapshot file of the folder, plus one row with `error` set per file that fails.
-
-    Files that aren't named like a snapshot are left alone; `audit_timestamps` reports them.
-    Use `decoded_rows` for the snapshot rows and `decode_failures` for the report.
-    """
+def read_drop_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Path and content of each file that is named like a snapshot; `audit_timestamps` reports the others."""
     files = _binary_files(spark, root).select(F.regexp_extract("path", _RELATIVE, 1).alias("path"), "content")
-    snapshots = with_parsed_path(files).where(F.col("ts").isNotNull()).select("path", "content")
-    return snapshots.mapInPandas(_decoder(allow_pickle), DECODED)
-
-
-def decoded_rows(decoded: DataFrame) -> DataFrame:
-    """Snapshot rows (path, index_symbol, symbol, name, last, volume) of the decoded files."""
-    return decoded.where(F.col("error").isNull()).drop("error")
-
-
-def decode_failures(decoded: DataFrame) -> DataFrame:
-    """Files that could not be decoded, with the reason (they stay out of the ledger)."""
-    return decoded.where(F.col("error").isNotNull()).select("path", "error")
+    return with_parsed_path(files).where(F.col("ts").isNotNull()).select("path", "content")

@@ -28,3 +28,7 @@ def company_master(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_terms(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "search_terms")
+
+
+def snapshot_contents(spark: SparkSession, folder: str) -> DataFrame:
+    return read_input(spark, folder, "snapshot_contents")
