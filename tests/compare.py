@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-INPUT_TABLES = ["snapshot_files", "snapshot_quotes", "file_done", "company_master", "search_terms"]
+INPUT_TABLES = ["snapshot_files", "snapshot_quotes", "file_done", "company_master", "search_terms", "snapshot_contents"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

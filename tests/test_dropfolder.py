@@ -6,9 +6,9 @@ import pickle
 import tempfile
 
 import pandas as pd
-from pyspark.sql import functions as F
 
-from ticklake.sources.dropfolder import decode_drop_folder, decode_failures, decoded_rows, list_drop_folder
+from ticklake.sources.decoder import decode_files, decoded_rows, undecodable_files
+from ticklake.sources.dropfolder import list_drop_folder, read_drop_folder
 from ticklake.sources.manifest import snapshot_manifest
 from ticklake.sources.snapshots import read_snapshots
 
@@ -28,7 +28,7 @@ def test_drop_folder_round_trip(spark):
     )
     brussels = pd.DataFrame({"symbol": ["FF11_CC"], "name": ["GAMMA"], "last": ["3.5"], "volume": [5]}, index=["FF11_CC"])
     _write(root, "2021/compA 2021-03-04 09:05:02.607300.bz2", bz2.compress(pickle.dumps(paris)))
-    buf = brussels.to_parquet()
+    buf = brussels.assign(index_symbol=brussels.index).to_parquet()
     _write(root, "2021/peapme 2021-03-04 10:00:00.000001.parquet", buf)
     _write(root, "2021/compB 2021-03-04 11:00:00.000000.bz2", b"")
     _write(root, "2021/compB 2021-03-04 12:00:00.000000.bz2", b"not a snapshot")
@@ -40,7 +40,7 @@ def test_drop_folder_round_trip(spark):
     manifest = snapshot_manifest(listing)
     assert sorted(r.feed for r in manifest.collect()) == ["compA", "compB", "peapme"]
 
-    decoded = decode_drop_folder(spark, root, allow_pickle=True)
+    decoded = decode_files(read_drop_folder(spark, root))
     rows = decoded_rows(decoded)
     quotes = read_snapshots(manifest, rows)
     got = sorted((r.feed, r.symbol, r.name, r.last, r.volume) for r in quotes.collect())
@@ -49,20 +49,10 @@ def test_drop_folder_round_trip(spark):
         ("compA", "1rPBB", None, "12.25", None),
         ("peapme", "FF11_CC", "GAMMA", "3.5", 5),
     ]
-    failed = {r.path for r in decode_failures(decoded).collect()}
+    failed = {r.path for r in undecodable_files(decoded).collect()}
     assert failed == {"2021/compB 2021-03-04 12:00:00.000000.bz2"}
 
 
-def test_pickles_need_consent(spark):
-    root = tempfile.mkdtemp(prefix="ticklake-drop-")
-    # A made-up pickled snapshot.
-    frame = pd.DataFrame({"symbol": ["A"], "name": ["A"], "last": ["1"], "volume": [1]}, index=["A"])
-    _write(root, "2021/compA 2021-03-04 09:05:02.607300.bz2", bz2.compress(pickle.dumps(frame)))
-    decoded = decode_drop_folder(spark, root)
-    assert decoded_rows(decoded).count() == 0
-    assert decode_failures(decoded).where(F.col("error").contains("allow_pickle")).count() == 1
-
-
 def test_load_drop_folder(spark):
     from ticklake.plans.warehouse import load_drop_folder
 
@@ -72,5 +62,5 @@ def test_load_drop_folder(spark):
                                      ("peapme", "2021-03-04 10:00:00", "10.0", 2)]:
         frame = pd.DataFrame({"symbol": ["1rPAA"], "name": ["ALPHA"], "last": [last], "volume": [volume]}, index=["1rPAA"])
         _write(root, f"2021/{feed} {when}.000000.bz2", bz2.compress(pickle.dumps(frame)))
-    counts = {r.table: r.rows for r in load_drop_folder(spark, root, tempfile.mkdtemp(prefix="ticklake-wh-"), allow_pickle=True).collect()}
+    counts = {r.table: r.rows for r in load_drop_folder(spark, root, tempfile.mkdtemp(prefix="ticklake-wh-")).collect()}
     assert counts == {"companies": 1, "stocks": 2, "daystocks": 1, "file_done": 3}

@@ -93,7 +93,7 @@ def test_accepted_and_rejected_quotes_are_all_quotes(spark, tmp_path):
     for _ in range(2):
         wh.write_checked_quotes(quotes)
     checked = wh.checked_quotes()
-    assert sorted(row.last for row in checked.where("rejected").collect()) == ["3", "none"]
-    assert sorted(map(str, checked.drop("rejected").collect())) == sorted(map(str, quotes.collect()))
+    assert sorted((row.last, row.reason) for row in checked.where("rejected").collect()) == [("3", "bad_symbol"), ("none", "bad_price")]
+    assert sorted(map(str, checked.drop("rejected", "reason").collect())) == sorted(map(str, quotes.collect()))
     wh.write_checked_quotes(quotes.limit(0))
     assert wh.checked_quotes().count() == 0

@@ -197,11 +197,12 @@ class Warehouse:
             .parquet(self.path("daystocks"))
         )
 
-    def clear_facts(self) -> None:
-        """Empties the ledger first, then quotes, ticks and bars, so a load that stops leaves nothing marked as done."""
-        tables = {"file_done": (schemas.FILE_DONE, "load"), "quotes": (schemas.QUOTES, "load")}
-        tables |= {"stocks": (schemas.STOCKS, "day"), "daystocks": (schemas.DAYSTOCKS, "month")}
-        for table, (schema, column) in tables.items():
+    def clear(self, *tables: str) -> None:
+        """Empties tables; a load empties the ledger first, so that one that stops leaves nothing marked as done."""
+        kinds = {"file_done": (schemas.FILE_DONE, "load"), "quotes": (schemas.QUOTES, "load")}
+        kinds |= {"stocks": (schemas.STOCKS, "day"), "daystocks": (schemas.DAYSTOCKS, "month")}
+        for table in tables:
+            schema, column = kinds[table]
             empty = self.spark.createDataFrame([], schema).withColumn(column, F.lit(None).cast("string"))
             writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
             writer.partitionBy(column).parquet(self.path(table))
@@ -336,7 +337,7 @@ def load_warehouse(files: DataFrame, rows: DataFrame, root: str, month_batches:
     """
     wh, phases = Warehouse(files.sparkSession, root), Phases()
     manifest = snapshot_manifest(files)
-    wh.clear_facts()
+    wh.clear("file_done", "quotes", "stocks", "daystocks")
     with phases.phase("quotes"):
         wh.write_quotes(read_snapshots(manifest, rows), FIRST_LOAD)
         quotes = wh.quotes(FIRST_LOAD)
@@ -400,21 +401,21 @@ def resume_load(files: DataFrame, rows: DataFrame, root: str, month_batches: int
     phases = Phases()
     manifest = snapshot_manifest(files)
     # The stopped load may not have stored all quotes.
+    wh.clear("quotes")
     wh.write_quotes(read_snapshots(manifest, rows), FIRST_LOAD)
     quotes = wh.quotes(FIRST_LOAD)
     with phases.phase("companies"):
         wh.write_feed_listings(company_ops.feed_listings(quotes))
         built = _materialize(company_ops.build_companies_from_listings(wh.feed_listings()))
         if not wh.companies().select("symbol", "id").exceptAll(built.select("symbol", "id")).isEmpty():
-            wh.clear_facts()
-            wh.write_quotes(read_snapshots(manifest, rows), FIRST_LOAD)
+            wh.clear("file_done", "stocks", "daystocks")
         companies = wh.replace_companies(built)
     done = wh.ledger().select(F.col("name").alias("path"))
     pending = manifest.join(file_ops.loaded_paths(quotes), "path", "left_semi").join(done, "path", "left_anti")
     unfinished = months_of(pending)
     if unfinished:
         todo = manifest.where(F.date_format("day", "yyyy-MM").isin(unfinished))
-        _load_months(wh, todo, wh.quotes(FIRST_LOAD), companies, month_batches or len(unfinished), phases)
+        _load_months(wh, todo, quotes, companies, month_batches or len(unfinished), phases)
     return wh.counts()
 
 
@@ -448,16 +449,16 @@ def incremental_load(
     else:
         listings = merge_listings(old_listings, company_ops.feed_listings(wh.quotes(load, since=load)))
     listings = _materialize(listings)
-    built = company_ops.build_companies_from_listings(listings)
+    built = company_ops.tag_listings(company_ops.merge_feeds(listings))
     new_ids = _materialize(company_ops.assign_company_ids(built, master))
-    companies = wh.replace_companies(_materialize(company_ops.upsert_companies(built, master, new_ids)))
+    companies = wh.replace_companies(company_ops.upsert_companies(built, master, new_ids))
     wh.write_feed_listings(listings)
 
     day_quotes = wh.quotes_of_days(days, load)
     smallest_ids = companies.groupBy("symbol").agg(F.min("id").alias("id"))
-    wh.write_stocks(tick_ops.symbol_ticks(day_quotes, smallest_ids), day_quotes.count())
-    traded = {row.day for row in tick_ops.filter_traded(day_quotes).select(F.to_date("ts").alias("day")).distinct().collect()}
-    wh.empty_partitions("stocks", schemas.STOCKS, "day", [day for day in days if day not in traded])
+    ticks = {row.day: row["count"] for row in tick_ops.filter_traded(day_quotes).groupBy(F.to_date("ts").alias("day")).count().collect()}
+    wh.write_stocks(tick_ops.symbol_ticks(day_quotes, smallest_ids), sum(ticks.values()))
+    wh.empty_partitions("stocks", schemas.STOCKS, "day", [day for day in days if day not in ticks])
     rebuilt = _materialize(bar_ops.traded_bars(bar_ops.daily_bars(day_quotes, smallest_ids)))
     bars, old = rebuilt, wh.daystocks()
     months = sorted({f"{day:%Y-%m}" for day in days})
@@ -467,7 +468,7 @@ def incremental_load(
     wh.write_daystocks(bars)
     filled = {row.month for row in bars.select(F.date_format("date", "yyyy-MM").alias("month")).distinct().collect()}
     wh.empty_partitions("daystocks", schemas.DAYSTOCKS, "month", [month for month in months if month not in filled])
-    if before:
+    if before and not new_ids.isEmpty():
         wh.relabel(new_ids.select("symbol", F.col("id").alias("cid")))
 
     # The new ledger is materialized first: `ledger` may be the very table that gains the names.
