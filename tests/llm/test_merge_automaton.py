@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ticklake.llm import merge_automaton
+from ticklake.llm import merge_automaton, texts
 from ticklake.llm.merge_automaton import MergeAutomaton
 
 # Texts made up for the test.
@@ -63,7 +63,7 @@ def test_ids_that_are_no_text_decode_like_the_library():
 
 
 def test_query_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(merge_automaton, "BATCH_BYTES", 5000)
+    monkeypatch.setattr(texts, "BATCH_BYTES", 5000)
     rows = [(i, text, "own") for i, text in enumerate(TEXTS)]
     spark.createDataFrame(rows, "doc_id long, text string, coded string").write.parquet(f"{tmp_path}/documents.parquet")
     found = {row.doc_id: row for row in merge_automaton.document_merge_tokens(spark, str(tmp_path)).collect()}

@@ -1,18 +1,30 @@
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from ticklake.llm import near_duplicates as near
 
 
 def direct_share(a, b):
-    """Longest common subsequence over all passages, by the plain table."""
+    """Share of words in passages of the longest common subsequence, by the plain table."""
     table = np.zeros((len(a) + 1, len(b) + 1), int)
     for i, x in enumerate(a):
         for j, y in enumerate(b):
             table[i + 1, j + 1] = table[i, j] + 1 if x == y else max(table[i, j + 1], table[i + 1, j])
-    return table[-1, -1] / (len(a) + len(b) - table[-1, -1])
+    i, j, covered = len(a), len(b), (set(), set())
+    while i and j:
+        if a[i - 1] == b[j - 1]:
+            i, j = i - 1, j - 1
+            covered[0].update(range(i, i + 5))
+            covered[1].update(range(j, j + 5))
+        elif table[i - 1, j] >= table[i, j - 1]:
+            i -= 1
+        else:
+            j -= 1
+    return min(map(len, covered)) / (max(len(a), len(b)) + 4)
 
 
 def words(rng, count):
@@ -38,6 +50,22 @@ def test_alignment_equals_the_plain_table():
         assert found == pytest.approx(share) if share >= 0.8 else found < 0.8
 
 
+def test_nearly_all_copies_meet(data_dir):
+    """Over all pairs of the documents: similar ones share a sketch, and those with 30% of their passages in common are similar."""
+    texts = pq.read_table(f"{data_dir}/sf0.01/documents.parquet")["text"].to_pylist()
+    found = [near.passages(np.frombuffer(text.encode(), np.uint8)) for text in sorted({text for text in texts if text})]
+    sketched = [set(near.sketches(x)) for x in found]
+    holders, common = {}, Counter()
+    for i, x in enumerate(found):
+        for passage in x.tolist():
+            common.update((j, i) for j in holders.setdefault(passage, []))
+            holders[passage].append(i)
+    similar = {(i, j) for i, j in common if near.aligned_share(found[i], found[j]) >= 0.8}
+    close = {(i, j) for (i, j), both in common.items() if both >= 0.3 * (len(found[i]) + len(found[j]) - both)}
+    assert len(similar) > 50 and sum(bool(sketched[i] & sketched[j]) for i, j in similar) >= 0.95 * len(similar)
+    assert len(close & similar) >= 0.9 * len(close)
+
+
 def table(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, text string, label string, bucket int")
 

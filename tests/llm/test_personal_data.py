@@ -1,5 +1,6 @@
 import hashlib
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -59,6 +60,25 @@ def test_accounts_in_groups():
         assert [x for x in pii.find_spans(text) if x[0] == "account"] == []
 
 
+def test_dates_after_cues_are_no_accounts():
+    for text in ("account 2019-2020", "login 2024-05-01 12", "login 2024-05-01 12:30", "user id 31/12/2020", "token 2021 05"):
+        assert pii.find_spans(text) == []
+    assert pii.find_spans("account 2024-05-017781") == [("account", 8, 22)]
+
+
+def test_long_user_names():
+    url = f"https://{'u' * 5000}@host.example/"
+    assert ("url", 0, len(url)) in pii.find_spans(url)
+
+
+def test_many_cues_in_one_run():
+    started = time.process_time()
+    assert pii.find_spans("secret-" * 150_000) == []
+    assert pii.find_spans("secret-" * 150_000 + "1") == [("account", 6, 1_050_001)]
+    assert len(pii.find_spans("http://a@" * 100_000)) == 1
+    assert time.process_time() - started < 30
+
+
 def test_very_long_texts():
     for text in ("1" * 200_000, "a" * 200_000 + "@", "@" * 50_000, "1." * 50_000, "+1" + " " * 100_000):
         assert [x for x in pii.find_spans(text) if x[0] != "ip"] == []

@@ -30,6 +30,16 @@ def test_held_out_accuracy_and_odd_rows(spark, tmp_path):
     assert [found[i].predicted for i in range(400, 404)] == [0, 0, 1, 1]
 
 
+def test_few_toxic_labels_are_learnt_from(spark):
+    rng = random.Random(6)
+    # Invented words; "grumf" plays the insult.
+    texts = [" ".join("".join(rng.choices("aeioulnrst", k=6)) for _ in range(30)) + " grumf" * (i < 15) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 10)) for i in range(150) if not 10 <= i < 15], "doc_id long, toxic int")
+    scores = {row.doc_id: row.score for row in toxicity.score_toxicity(docs, labels).collect()}
+    assert min(scores[i] for i in range(15)) > 0.3 > max(scores[i] for i in range(15, 200))
+
+
 @pytest.mark.parametrize("labels, score", [([], 0.0), ([(0, 1, 1), (1, 1, 1), (3, 1, 1)], 1.0)])
 def test_without_labels_of_both_kinds(spark, tmp_path, labels, score):
     write(spark, tmp_path, ["some text", None], labels)

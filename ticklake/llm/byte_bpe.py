@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import os
 import struct
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,7 +25,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm.texts import read_table
+from ticklake.llm.texts import read_table, slices
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -158,10 +159,13 @@ def encode_and_decode(text: Column, ranks: bytes) -> Column:
     Where both are needed this encodes each text once; `decode(encode(text))` beside `encode(text)` would do so twice.
     """
     @F.arrow_udf("ids binary, decoded binary")
-    def there_and_back(texts: pa.Array) -> pa.Array:
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         found = codec(ranks)
-        ids = pa.array((found.encode(value.as_py()) for value in texts), pa.binary())
-        return pa.StructArray.from_arrays([ids, pa.array((found.decode(value.as_py()) for value in ids), pa.binary())], ["ids", "decoded"])
+        for batch in batches:
+            for part in slices(batch):
+                ids = [found.encode(value.as_py()) for value in part]
+                columns = [pa.array(ids, pa.binary()), pa.array(map(found.decode, ids), pa.binary())]
+                yield pa.StructArray.from_arrays(columns, ["ids", "decoded"])
 
     return there_and_back(text)
 

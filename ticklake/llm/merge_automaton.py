@@ -34,16 +34,13 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
 from ticklake.llm.byte_bpe import SPLIT_PATTERN, count
-from ticklake.llm.texts import read_table
+from ticklake.llm.texts import read_table, slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # Ids of the split pattern's matches are kept for reuse: the latest, and as many before them, up to so many characters each.
 CACHED = 1_000_000
 
-# An output batch ends after so many bytes of text, which bounds what a worker holds at once.
-BATCH_BYTES = 4 << 20
-
 # Arcs once looked up are kept in a transition table of so many at most.
 ARCS_HELD = 500_000
 
@@ -272,17 +269,6 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """A batch in parts of about BATCH_BYTES of text, of one row at least."""
-    start, size = 0, 0
-    for at, text in enumerate(texts):
-        size += text.as_buffer().size if text.is_valid else 0
-        if size >= BATCH_BYTES:
-            yield texts[start : at + 1]
-            start, size = at + 1, 0
-    yield texts[start:]
-
-
 def encode_texts(documents: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """Adds `token_ids`, packed, and `decoded`, the text that they decode to; `tokenizer` is a tokenizer file's content.
 

@@ -1,18 +1,20 @@
 """Near-duplicate documents by order MinHash, checked by banded alignment.
 
 A text is its sequence of five-word passages, repeats numbered. Each of several
-hash functions picks the three passages with the smallest hashes and keeps them
-in text order; texts that agree on one such triple are candidates. The
-alignment of two candidates is the longest run of common passages in the same
-order; if it covers 80% of all their passages, the texts are linked. Classes
-are connected texts.
+hash functions picks the two passages with the smallest hashes and keeps them in
+text order; texts that agree on one such pair are candidates. The alignment of
+two candidates is the longest run of common passages in the same order, with a
+shift of at most a fifth of the longer text. If its passages cover 80% of the
+words of both texts, measured by the longer one, the texts are linked. So a word
+changed here and there costs that word only, not the five passages around it.
+Classes are connected texts.
 
 Equal texts are one class from the start and are compared once. Within a bucket
 of candidates, texts are first compared with a hub, the text that shares most
 buckets with others. Where a bucket's texts are still in several classes, all
 its pairs of different classes are then compared, so that every two similar
-texts of a bucket end in one class. Two texts with similarity 0.8 share a
-bucket with a chance of 0.9998.
+texts of a bucket end in one class. Two texts that share 40% of all their
+passages, about the least that similar texts do, meet with a chance of 0.98.
 
 Null counts as empty, and empty texts are copies of each other. Texts of fewer
 than five words are one passage.
@@ -29,15 +31,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticklake.llm.texts import POSITION, mixed, occurrences, octets, read_table, shingles, word_hashes
+from ticklake.llm.texts import POSITION, SHINGLE, mixed, occurrences, octets, read_table, shingles, word_hashes
 from ticklake.session import checkpoint_dir, scratch_path
 
 SIMILARITY = 0.8
-SKETCHES, PICKED = 12, 3
+SKETCHES, PICKED = 24, 2
 SEEDS = mixed(np.arange(1, 2 * SKETCHES + 1, dtype=np.uint64)).reshape(2, SKETCHES) | np.uint64(1)
 
-# A block holds about so many texts and passages at most; passages are counted in so many lanes.
-BLOCK_TEXTS, BLOCK_PASSAGES, LANES = 500, 500_000, 256
+# A block holds about so many texts and passages at most; so many passages are counted at once.
+BLOCK_TEXTS, BLOCK_PASSAGES, COUNTED = 500, 500_000, 4096
 
 
 def passages(data: np.ndarray) -> np.ndarray:
@@ -58,27 +60,41 @@ def sketches(found: np.ndarray) -> list[int]:
     return mixed(out ^ SEEDS[0]).view(np.int64).tolist()
 
 
+def aligned(places: np.ndarray) -> np.ndarray:
+    """Indices of a longest ascending run of different numbers."""
+    if (np.diff(places) > 0).all():
+        return np.arange(len(places))
+    ends: list[int] = []
+    last: list[int] = []
+    before = np.full(len(places), -1)
+    for i, place in enumerate(places.tolist()):
+        at = bisect_left(ends, place)
+        ends[at : at + 1], last[at : at + 1] = [place], [i]
+        before[i] = last[at - 1] if at else -1
+    run = [last[-1]]
+    while before[run[-1]] >= 0:
+        run.append(int(before[run[-1]]))
+    return np.array(run[::-1])
+
+
+def covered_words(places: np.ndarray) -> int:
+    """Words in the passages at some ascending places."""
+    return int(np.minimum(np.diff(places), SHINGLE).sum()) + SHINGLE if len(places) else 0
+
+
 def aligned_share(one: np.ndarray, other: np.ndarray, least: float = SIMILARITY) -> float:
-    """Passages in the best alignment over all distinct passages; 0 if that is surely below `least`."""
-    total = len(one) + len(other)
-    if not total:
-        return 1.0
+    """Share of the longer text's words that the alignment covers in both texts; 0 if that is surely below `least`."""
+    if not len(one) or not len(other):
+        return float(len(one) == len(other))
+    words = max(len(one), len(other)) + SHINGLE - 1
     common, first, second = np.intersect1d(one, other, assume_unique=True, return_indices=True)
-    if len(common) < least * (total - len(common)):
+    if SHINGLE * len(common) < least * words:
         return 0.0
-    # An alignment that reaches `least` skips so many passages at most, and so stays in a band of that width.
-    band = total - 2 * least * total / (1 + least)
-    near = np.abs(first - second) <= band
-    places = second[near][np.argsort(first[near])]
-    if (np.diff(places) > 0).all():
-        length = len(places)
-    else:
-        ends: list[int] = []
-        for place in places.tolist():
-            at = bisect_left(ends, place)
-            ends[at : at + 1] = [place]
-        length = len(ends)
-    return length / (total - length)
+    near = np.abs(first - second) <= (1 - SIMILARITY) * words
+    order = np.argsort(first[near])
+    first, second = first[near][order], second[near][order]
+    run = aligned(second)
+    return min(covered_words(first[run]), covered_words(second[run])) / words
 
 
 @F.arrow_udf(T.StructType().add("n_passages", T.LongType()).add("sketches", T.ArrayType(T.LongType())))
@@ -124,7 +140,8 @@ def hub_pairs(members: DataFrame) -> DataFrame:
     """
     best = F.max(F.struct("reach", "text_id", "label", "n_passages")).alias("best")
     hubs = members.groupBy("bucket").agg(best, (F.min("label") < F.max("label")).alias("several")).where("several")
-    alike = F.least("n_passages", "best.n_passages") >= SIMILARITY * F.greatest("n_passages", "best.n_passages")
+    words, hub_words = (F.col(name) + F.lit(SHINGLE - 1) for name in ("n_passages", "best.n_passages"))
+    alike = F.least(words, hub_words) >= SIMILARITY * F.greatest(words, hub_words)
     pairs = members.join(hubs, "bucket").where(F.col("label") != F.col("best.label")).where(alike)
     return pairs.select("text_id", F.col("best.text_id").alias("hub")).distinct()
 
@@ -152,24 +169,36 @@ def open_blocks(members: DataFrame) -> DataFrame:
     return met.select("bucket", *pair, "block", "text_id", "label")
 
 
+def common_passages(found: list[np.ndarray]) -> np.ndarray:
+    """For each two of some texts, how many passages they have in common."""
+    owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
+    _, number, times = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+    shared = times[number] > 1
+    owner, number = owner[shared], np.unique(number[shared], return_inverse=True)[1]
+    order = np.argsort(number, kind="stable")
+    owner, number = owner[order], number[order]
+    counts = np.zeros((len(found), len(found)), np.float32)
+    for start in range(0, int(number.max(initial=-1)) + 1, COUNTED):
+        part = slice(*np.searchsorted(number, [start, start + COUNTED]))
+        held = np.zeros((len(found), COUNTED), np.float32)
+        held[owner[part], number[part] - start] = 1
+        counts += held @ held.T
+    return counts
+
+
 def block_links(rows: pa.Table) -> pa.Table:
     """Links between the classes of a group of `open_blocks` with `text`, enough to connect all similar texts."""
     found = [passages(octets(text)) for text in rows["text"]]
-    sizes = np.array([len(x) for x in found])
-    lanes = np.stack([np.bincount((x % np.uint64(LANES)).astype(np.int64), minlength=LANES) for x in found]).astype(np.int32)
+    words = np.array([len(x) for x in found]) + SHINGLE - 1
     label = np.unique(rows["label"].to_numpy(), return_inverse=True)[1]
     block, within = rows["block"].to_numpy(), rows["one"][0] == rows["other"][0]
+    longer = np.maximum.outer(words, words)
+    possible = (SHINGLE * common_passages(found) >= SIMILARITY * longer) & (np.minimum.outer(words, words) >= SIMILARITY * longer)
     links = []
-    for i in range(len(found) - 1):
-        later = np.arange(i + 1, len(found))
-        later = later[(label[later] != label[i]) & (within | (block[later] != block[i]))]
-        later = later[np.minimum(sizes[later], sizes[i]) >= SIMILARITY * np.maximum(sizes[later], sizes[i])]
-        # Two texts have no more passages in common than their lanes have.
-        common = np.minimum(lanes[later], lanes[i]).sum(axis=1)
-        for j in later[common >= SIMILARITY * (sizes[later] + sizes[i] - common)]:
-            if label[j] != label[i] and aligned_share(found[i], found[j]) >= SIMILARITY:
-                links.append((i, j))
-                label[label == label[j]] = label[i]
+    for i, j in zip(*np.nonzero(np.triu(possible, 1))):
+        if label[j] != label[i] and (within or block[j] != block[i]) and aligned_share(found[i], found[j]) >= SIMILARITY:
+            links.append((i, j))
+            label[label == label[j]] = label[i]
     ends = np.array(links, np.int64).reshape(-1, 2)
     return pa.table({"text_id": rows["text_id"].take(pa.array(ends[:, 0])), "hub": rows["text_id"].take(pa.array(ends[:, 1]))})
 

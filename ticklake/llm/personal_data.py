@@ -43,9 +43,16 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
 # An address on the web is personal when it names a user: user@host, or user:password@host.
-USER_URL = re.compile(r"[^\s/?#@\"'<>]{1,256}@[^\s\"'<>]+")
-# What may stand between a cue and its value, and the value: at least six signs with a digit among them.
-ACCOUNT = re.compile(r"(?:\s(?:number|no\.?|nr\.?|#))?\s?[:=]?\s?[\"']?((?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{6,})")
+USER_URL = re.compile(r"[^\s/?#@\"'<>]++@[^\s\"'<>]+")
+# What may stand between a cue and its value, and the value's signs: at least six, with a digit among them.
+LEAD = re.compile(r"(?:\s(?:number|no\.?|nr\.?|#))?\s?[:=]?\s?[\"']?")
+SIGNS = re.compile(r"[A-Za-z0-9_+/-]*+")
+# A year, two years, or a day, with or without a time of day: no account, whatever stands before it.
+YEAR, MONTH, DAY = r"(?:19|20)[0-9]{2}", r"(?:0?[1-9]|1[0-2])", r"(?:0?[1-9]|[12][0-9]|3[01])"
+DATE = re.compile(
+    rf"(?:{YEAR}[\x20/-]{YEAR}|{YEAR}[\x20/-]{MONTH}(?:[\x20/-]{DAY})?|{DAY}[\x20/-]{MONTH}[\x20/-]{YEAR})"
+    r"(?:[\x20T-][0-9]{1,2}(?:[\x20-][0-9]{2}){0,2})?"
+)
 # The same for a value printed in groups: capitals and digits, with a digit in each group but a short first one.
 GROUPED = re.compile(
     r"(?:\s(?:number|no\.?|nr\.?|#))?\s?[:=]?\s?[\"']?"
@@ -102,14 +109,29 @@ def iban_at(text: str, at: int) -> tuple[int, int] | None:
     return found.span() if signs and int("".join(str(int(x, 36)) for x in signs[4:] + signs[:4])) % 97 == 1 else None
 
 
-def account_at(text: str, at: int, cue: str) -> tuple[int, int] | None:
-    """The value announced by a cue that ends before `at`; after "iban" only a valid one counts."""
+class Runs:
+    """Unbroken runs of an account's signs; a run in which many cues stand is read once."""
+
+    def __init__(self, text: str):
+        self.text, self.start, self.end, self.digit = text, 0, 0, -1
+
+    def value_at(self, at: int) -> tuple[int, int] | None:
+        """The signs from `at` on, if there are at least six with a digit among them."""
+        if not self.start <= at < self.end:
+            self.start, self.end = SIGNS.match(self.text, at).span()
+            self.digit = max(self.text.rfind(digit, at, self.end) for digit in "0123456789")
+        return (at, self.end) if self.end - at >= 6 and self.digit >= at else None
+
+
+def account_at(text: str, at: int, cue: str, runs: Runs) -> tuple[int, int] | None:
+    """The value announced by a cue that ends before `at`; after "iban" only a valid one counts, and dates never do."""
     span = iban_at(text, at)
     if span or cue == "iban":
         return span
-    grouped, plain = GROUPED.match(text, at), ACCOUNT.match(text, at)
+    grouped, plain = GROUPED.match(text, at), runs.value_at(LEAD.match(text, at).end())
     spans = [grouped.span(1)] if grouped and sum(map(str.isalnum, grouped[1])) >= 6 else []
-    return max(spans + ([plain.span(1)] if plain else []), key=lambda x: x[1], default=None)
+    span = max(spans + ([plain] if plain else []), key=lambda x: x[1], default=None)
+    return None if span and DATE.fullmatch(text, *span) else span
 
 
 def email_at(text: str, at: int, free: int) -> tuple[int, int] | None:
@@ -127,8 +149,10 @@ def anchored(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans grown from anchors, by kind without overlaps."""
     # ASCII letters only, so that every character keeps its place.
     lowered = text.lower() if text.isascii() else text.translate(ASCII_LOWER)
-    free = dict.fromkeys(KINDS, 0)
+    free, runs = dict.fromkeys(KINDS, 0), Runs(text)
     for last, (kind, size) in anchors().iter(lowered):
+        if last + 1 < free[kind]:
+            continue
         if kind == "email":
             span = email_at(text, last, free[kind])
         elif kind == "url":
@@ -136,7 +160,7 @@ def anchored(text: str) -> Iterator[tuple[str, int, int]]:
             span = found and (last + 1 - size, found.end())
         else:
             inside = last >= size and text[last - size].isalnum()
-            span = None if inside else account_at(text, last + 1, lowered[last + 1 - size : last + 1])
+            span = None if inside else account_at(text, last + 1, lowered[last + 1 - size : last + 1], runs)
         if span and span[0] >= free[kind]:
             free[kind] = span[1]
             yield kind, *span

@@ -6,6 +6,8 @@ Words are runs of bytes other than blanks, tabs and line ends.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,9 @@ SEPARATOR[[32, *range(9, 14)]] = True
 SHINGLE = 5
 NOTHING = np.zeros(0, np.uint8)
 
+# An output batch of the token operators ends after so many bytes of text, which bounds what a worker holds at once.
+BATCH_BYTES = 1 << 20
+
 # Texts are hashed in blocks of so many bytes, which bounds the memory for a very long text.
 BLOCK = 1 << 20
 
@@ -34,6 +39,19 @@ def octets(value: pa.Scalar) -> np.ndarray:
     return np.frombuffer(data, np.uint8) if data else NOTHING
 
 
+def slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """A batch in parts of about BATCH_BYTES of text, of one row at least."""
+    # What earlier work has freed in this process goes back to the machine first.
+    pa.default_memory_pool().release_unused()
+    start, size = 0, 0
+    for at, text in enumerate(texts):
+        size += len(octets(text))
+        if size >= BATCH_BYTES:
+            yield texts[start : at + 1]
+            start, size = at + 1, 0
+    yield texts[start:]
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spreads 64-bit values so that every output bit depends on every input bit."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -1,14 +1,14 @@
 """Toxicity of texts: boosted trees over a few dense features, with calibrated scores.
 
-Labelled documents are split in three by a hash of their id. The first part
+Labelled documents of each kind are dealt evenly over three parts. The first part
 teaches a lexicon: word beginnings that occur far more often in toxic texts.
 The second fits gradient-boosted trees on densities of lexicon words, how close
 they stand to "you", capitals, punctuation and disguised words. The third maps
 the trees' output to the share of toxic texts by isotonic regression.
 
 Null and empty texts get the features of a text without words, and so a score
-like any other. Without labelled texts of both kinds in a part, every score is
-the share of toxic labels, 0 without labels.
+like any other. With fewer than three labelled texts of a kind there is nothing
+to learn from in some part, and every score is the share of toxic labels, 0 without labels.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,12 +113,15 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
 def score_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 4000) -> DataFrame:
     """Adds `score` to documents, learning from `labels` (doc_id, toxic 0 or 1), about `per_class` rows of each kind."""
     spark = documents.sparkSession
-    chosen = sample_labels(labels, "toxic", per_class).withColumn("part", key_remainder("doc_id", 1000) % 5)
+    # Each class is dealt evenly over the parts; the sample is bounded, so ranking it is too.
+    deal = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id", F.lit("part")), "doc_id")
+    part = F.element_at(F.array(*map(F.lit, ("words", "trees", "scale", "words", "trees"))), F.row_number().over(deal) % 5 + 1)
+    chosen = sample_labels(labels, "toxic", per_class).withColumn("part", part)
     path = scratch_path(spark, "toxicity-sample")
     documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").write.parquet(path)
     sample = spark.read.parquet(path)
-    lexical, fitting, checking = sample.where("part < 2"), sample.where("part IN (2, 3)"), sample.where("part = 4")
-    kinds = sample.groupBy((F.col("part") / 2).cast("int")).agg(F.count_distinct("toxic").alias("kinds")).collect()
+    lexical, fitting, checking = (sample.where(F.col("part") == name) for name in ("words", "trees", "scale"))
+    kinds = sample.groupBy("part").agg(F.count_distinct("toxic").alias("kinds")).collect()
     if [row.kinds for row in kinds] != [2, 2, 2]:
         share = sample.agg(F.sum(F.col("toxic") * F.col("weight")) / F.sum("weight")).first()[0]
         return documents.withColumn("score", F.lit(float(share or 0)))
