@@ -32,6 +32,25 @@ def test_texts_stay_when_no_language_is_known(spark):
     assert sorted(map(tuple, corpus_pipeline.identify_languages(spark, docs, "").collect())) == rows[:2]
 
 
+def test_own_columns_survive_all_stages(spark, tmp_path):
+    rng = random.Random(3)
+    kind = "doc_id long, text string, lang string, source string, n_chars long, "
+    own = ["sources", "score", "size", "text_id", "label", "_own", "a.b", "n_tokens"]
+    rows = [(i, " ".join("".join(rng.choices("aeinrst", k=5)) for _ in range(40)), "en", "a", 1, *([f"own {i}"] * len(own))) for i in range(8)]
+    docs = spark.createDataFrame(rows, kind + ", ".join(f"`{name}` string" for name in own))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert found and all(row[name] == f"own {row.doc_id}" for row in found for name in own[:-1])
+    assert all(row.n_tokens == len(row.token_ids) // 4 for row in found)
+
+
+def test_very_long_text(spark, tmp_path):
+    rng = random.Random(4)
+    text = " ".join("".join(rng.choices("aeinrst", k=5)) for _ in range(100_000))
+    write(spark, tmp_path, [(1, text, "en", "a", len(text)), (2, "a short text", "en", "a", 12)])
+    assert text in {row.text for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+
+
 def test_empty_table(spark, tmp_path):
     write(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
