@@ -8,6 +8,9 @@ so a lost executor never repeats an earlier stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,29 @@ from ticklake.llm.texts import read_table
 from ticklake.session import scratch_path
 
 
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def with_own_columns(stage: Stage) -> Stage:
+    """Packs further columns of the documents away while a stage runs, so that none clashes with the stage's own.
+
+    A column that the stage adds to its result replaces one of the same name.
+    """
+    @wraps(stage)
+    def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        own = [F.col(f"`{name}`") for name in docs.columns if name not in COLUMNS]
+        if not own:
+            return stage(spark, docs, sf_dir)
+        found = stage(spark, docs.select(*COLUMNS, F.struct(*own).alias("_own")), sf_dir)
+        names = [name for name in found.schema["_own"].dataType.names if name not in found.columns]
+        return found.select(*[name for name in found.columns if name != "_own"], *[F.col("_own")[name].alias(name) for name in names])
+
+    return packed
+
+
+@with_own_columns
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sets `lang` to the predicted language, if any is known to learn from; texts without a letter go."""
     model = languages.learn(docs)
@@ -25,23 +51,27 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return languages.predict_language(written, model).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
+@with_own_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each class of near duplicates."""
     return near_duplicates.keep_one(docs)
 
 
+@with_own_columns
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces personal data in the texts by its kind."""
     redacted = docs.withColumn("text", personal_data.redacted("text"))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+@with_own_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draws documents until each source has its target; a document drawn twice stands twice."""
     drawn, _, _ = mixing.mix_by_weight(docs.withColumn("size", mixing.word_count(F.col("text"))))
     return drawn.withColumn("source", F.explode("draws")).select(*docs.columns)
 
 
+@with_own_columns
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds `token_ids` and `n_tokens`; `text` becomes what the ids decode to, which is the same text."""
     ranks = byte_bpe.read_ranks(byte_bpe.default_rank_file())
