@@ -124,6 +124,10 @@ class ByteBpe:
             self._learn(new)
         return b"".join(map(self.seen.__getitem__, cuts))
 
+    def forget(self) -> None:
+        """Frees the kept ids, so that a worker that goes on to other work doesn't hold them."""
+        self.seen, self.held = {}, 0
+
     def decode(self, ids: bytes | None) -> bytes:
         """The bytes that packed token ids stand for."""
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
@@ -166,6 +170,7 @@ def encode_and_decode(text: Column, ranks: bytes) -> Column:
                 ids = [found.encode(value.as_py()) for value in part]
                 columns = [pa.array(ids, pa.binary()), pa.array(map(found.decode, ids), pa.binary())]
                 yield pa.StructArray.from_arrays(columns, ["ids", "decoded"])
+        found.forget()
 
     return there_and_back(text)
 
