@@ -123,6 +123,45 @@ def test_similar_texts_of_a_bucket_are_one_class(spark, monkeypatch):
     assert {row.first_id: smallest[row.label] for row in rows} == dict(enumerate(expected))
 
 
+def test_bound_of_covered_words():
+    """No two texts' common passages cover more words than the bound, whatever their order."""
+    rng = random.Random(5)
+    base = words(rng, 80)
+    texts = [changed(rng, base, edits) for edits in range(12)] + [base[40:] + base[:40], base * 2, base[:3], [], words(rng, 30)]
+    found = [near.passages(np.frombuffer(" ".join(text).encode(), np.uint8)) for text in texts]
+    bound = near.most_covered(found)
+    for i, one in enumerate(found):
+        for j, other in enumerate(found):
+            if i != j:
+                covered = near.covered_words(np.flatnonzero(np.isin(one, other)))
+                assert covered <= bound[i, j] <= near.SHINGLE * len(np.intersect1d(one, other))
+
+
+def test_open_blocks_hold_each_pair_of_classes(spark, monkeypatch):
+    """Every two texts of different classes meet, the bucket's hub aside, and texts of its largest class don't."""
+    monkeypatch.setattr(near, "BLOCK_TEXTS", 5)
+    labels = ["a"] * 31 + ["b"] * 7 + ["c", "d"]
+    rows = [(1, f"{i:02}", label, 100 if i == 30 else i, 10) for i, label in enumerate(labels)]
+    rows += [(2, f"{i:02}", "a", i, 10) for i in range(20)]
+    members = spark.createDataFrame(rows, "bucket long, text_id string, label string, reach long, n_passages long")
+    groups = {}
+    for row in near.open_blocks(members).collect():
+        assert row.bucket == 1
+        groups.setdefault((row.one, row.other), []).append((row.text_id, row.label, row.block))
+    met = Counter()
+    for (one, other), held in groups.items():
+        met.update((x[0], y[0]) for x in held for y in held if x < y and x[1] != y[1] and (one == other or x[2] != y[2]))
+    expected = {(f"{i:02}", f"{j:02}") for j in range(40) for i in range(j) if labels[i] != labels[j] and 30 not in (i, j)}
+    assert set(met) == expected and set(met.values()) == {1}
+    assert max(map(len, groups.values())) < 31
+
+
+def test_pairs_are_compared_in_their_first_bucket():
+    sketched = np.array([[1, 5, 9], [1, 6, 9], [2, 5, 9]])
+    assert near.met_before(sketched, 9).tolist() == [[True, True, True], [True, True, False], [True, False, True]]
+    assert not near.met_before(sketched, 1).any()
+
+
 def test_chain_of_labels(spark):
     links = spark.createDataFrame([(f"{i:03}", f"{i + 1:03}") for i in range(60)] + [("a", "b")], "text_id string, hub string")
     labels = {row.text_id: row.label for row in near.connect(links).collect()}

@@ -12,8 +12,8 @@ Classes are connected texts.
 Equal texts are one class from the start and are compared once. Within a bucket
 of candidates, texts are first compared with a hub, the text that shares most
 buckets with others. Where a bucket's texts are still in several classes, all
-its pairs of different classes are then compared, so that every two similar
-texts of a bucket end in one class. Two texts that share 40% of all their
+its pairs of different classes are then compared, each pair in one bucket only,
+so that every two similar texts of a bucket end in one class. Two texts that share 40% of all their
 passages, about the least that similar texts do, meet with a chance of 0.98.
 
 Null counts as empty, and empty texts are copies of each other. Texts of fewer
@@ -23,15 +23,17 @@ than five words are one passage.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticklake.llm.texts import POSITION, SHINGLE, mixed, occurrences, octets, read_table, shingles, word_hashes
+from ticklake.llm.texts import POSITION, SHINGLE, mixed, occurrences, octets, read_table, shingles, slices, word_hashes
 from ticklake.session import checkpoint_dir, scratch_path
 
 SIMILARITY = 0.8
@@ -98,10 +100,11 @@ def aligned_share(one: np.ndarray, other: np.ndarray, least: float = SIMILARITY)
 
 
 @F.arrow_udf(T.StructType().add("n_passages", T.LongType()).add("sketches", T.ArrayType(T.LongType())))
-def text_sketches(texts: pa.Array) -> pa.Array:
-    found = [passages(octets(text)) for text in texts]
-    columns = [pa.array(map(len, found), pa.int64()), pa.array(map(sketches, found), pa.list_(pa.int64()))]
-    return pa.StructArray.from_arrays(columns, ["n_passages", "sketches"])
+def text_sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in chain.from_iterable(map(slices, batches)):
+        found = [passages(octets(text)) for text in texts]
+        columns = [pa.array(map(len, found), pa.int64()), pa.array(map(sketches, found), pa.list_(pa.int64()))]
+        yield pa.StructArray.from_arrays(columns, ["n_passages", "sketches"])
 
 
 @lru_cache(maxsize=32)
@@ -156,17 +159,28 @@ def check_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def open_blocks(members: DataFrame) -> DataFrame:
     """Members of the buckets that hold several classes besides their hub, which has met all others already.
 
-    A bucket's texts are dealt out to blocks, and each pair of blocks (`one`, `other`) is a group of rows. So any
-    two texts of a bucket meet in one group, and no group grows with its bucket.
+    Only the texts outside a bucket's largest class still have to meet others. They are dealt out to the first
+    blocks, those of the largest class to further ones, and each of the first blocks and any block (`one`, `other`)
+    are a group of rows. So any two texts of different classes meet in one group, no group grows with its bucket,
+    and a large class with a few strangers costs one comparison for each stranger, not one for each pair.
     """
     hubs = members.groupBy("bucket").agg(F.max(F.struct("reach", "text_id"))["text_id"].alias("hub"))
     rest = members.join(hubs, "bucket").where("text_id <> hub").select("bucket", "text_id", "n_passages", "label")
-    parts = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_passages") / BLOCK_PASSAGES, F.lit(1.0))).cast("int")
-    several = rest.groupBy("bucket").agg(parts.alias("parts"), (F.min("label") < F.max("label")).alias("several")).where("several")
-    dealt = rest.join(several, "bucket").withColumn("block", F.pmod(F.xxhash64("text_id"), "parts").cast("int"))
-    met = dealt.withColumn("_met", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    pair = F.least("block", "_met").alias("one"), F.greatest("block", "_met").alias("other")
-    return met.select("bucket", *pair, "block", "text_id", "label")
+    sizes = rest.groupBy("bucket", "label").agg(F.count("*").alias("texts"), F.sum("n_passages").alias("passages"))
+    sums = [F.sum(name).alias(name) for name in ("texts", "passages")]
+    several = sizes.groupBy("bucket").agg(*sums, F.max(F.struct("texts", "label", "passages")).alias("main")).where("texts > main.texts")
+
+    def blocks(texts: Column, passages: Column) -> Column:
+        return F.ceil(F.greatest(texts / BLOCK_TEXTS, passages / BLOCK_PASSAGES, F.lit(1.0))).cast("int")
+
+    strangers = blocks(F.col("texts") - F.col("main.texts"), F.col("passages") - F.col("main.passages"))
+    parts = several.select("bucket", "main.label", strangers.alias("first"), blocks(F.col("main.texts"), F.col("main.passages")).alias("further"))
+    dealt = rest.join(parts.withColumnRenamed("label", "main"), "bucket")
+    place, own = F.xxhash64("text_id"), F.col("label") == F.col("main")
+    block = F.when(own, F.col("first") + F.pmod(place, "further")).otherwise(F.pmod(place, "first")).cast("int")
+    last = F.when(own, F.col("first")).otherwise(F.col("first") + F.col("further")) - 1
+    met = dealt.select("bucket", "text_id", "label", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("_met"))
+    return met.select("bucket", F.least("block", "_met").alias("one"), F.greatest("block", "_met").alias("other"), "block", "text_id", "label")
 
 
 def common_passages(found: list[np.ndarray]) -> np.ndarray:
@@ -186,14 +200,41 @@ def common_passages(found: list[np.ndarray]) -> np.ndarray:
     return counts
 
 
+def most_covered(found: list[np.ndarray]) -> np.ndarray:
+    """For each two of some texts, an upper bound of the words that their common passages cover in either text.
+
+    A run of common passages adds one word for each passage and four more. Where two passages follow each other in
+    both texts, the second starts no run.
+    """
+    following = [mixed(x[:-1] * POSITION[0] + x[1:]) for x in found]
+    return SHINGLE * common_passages(found) - (SHINGLE - 1) * common_passages(following)
+
+
+def met_before(sketched: np.ndarray, bucket: int) -> np.ndarray:
+    """For each two texts of a bucket, whether they share an earlier one; `sketched` has a row of buckets for each text."""
+    met = np.zeros((len(sketched), len(sketched)), bool)
+    for column in sketched.T[: int(np.argmax(sketched[0] == bucket))]:
+        met |= np.equal.outer(column, column)
+    return met
+
+
 def block_links(rows: pa.Table) -> pa.Table:
-    """Links between the classes of a group of `open_blocks` with `text`, enough to connect all similar texts."""
+    """Links between the classes of a group of `open_blocks`, enough to connect all similar texts.
+
+    The rows also have `text` and `sketches`. Texts that share several buckets are compared in the first of them only.
+    """
+    fresh = ~met_before(rows["sketches"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCHES), rows["bucket"][0].as_py())
+    label = np.unique(rows["label"].to_numpy(), return_inverse=True)[1]
+    fresh &= np.not_equal.outer(label, label)
+    needed = fresh.any(axis=1)
+    rows, label, fresh = rows.filter(pa.array(needed)), label[needed], fresh[needed][:, needed]
+    if not len(rows):
+        return pa.table({"text_id": pa.array([], pa.string()), "hub": pa.array([], pa.string())})
     found = [passages(octets(text)) for text in rows["text"]]
     words = np.array([len(x) for x in found]) + SHINGLE - 1
-    label = np.unique(rows["label"].to_numpy(), return_inverse=True)[1]
     block, within = rows["block"].to_numpy(), rows["one"][0] == rows["other"][0]
     longer = np.maximum.outer(words, words)
-    possible = (SHINGLE * common_passages(found) >= SIMILARITY * longer) & (np.minimum.outer(words, words) >= SIMILARITY * longer)
+    possible = fresh & (most_covered(found) >= SIMILARITY * longer) & (np.minimum.outer(words, words) >= SIMILARITY * longer)
     links = []
     for i, j in zip(*np.nonzero(np.triu(possible, 1))):
         if label[j] != label[i] and (within or block[j] != block[i]) and aligned_share(found[i], found[j]) >= SIMILARITY:
@@ -239,7 +280,8 @@ def classes(documents: DataFrame) -> DataFrame:
     check_pairs(hub_pairs(members.withColumn("label", F.col("text_id"))), candidates).write.parquet(f"{path}/links/turn=1")
     labels = connect(spark.read.parquet(f"{path}/links/turn=1"))
     labelled = members.join(labels, "text_id", "left").withColumn("label", F.coalesce("label", "text_id"))
-    blocks = open_blocks(labelled).join(candidates, "text_id").groupBy("bucket", "one", "other")
+    sketched = distinct.select("text_id", "sketch.sketches")
+    blocks = open_blocks(labelled).join(sketched, "text_id").join(candidates, "text_id").groupBy("bucket", "one", "other")
     blocks.applyInArrow(block_links, "text_id string, hub string").write.parquet(f"{path}/links/turn=2")
     labels = connect(spark.read.parquet(f"{path}/links"))
     return distinct.join(labels, "text_id", "left").select("text_id", "first_id", F.coalesce("label", "text_id").alias("label"))
