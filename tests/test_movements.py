@@ -46,6 +46,15 @@ def test_top_movers(spark):
     assert found == [("down", 6, 1, 9), ("up", 5, 1, 4), ("up", 5, 2, 7), ("up", 5, 3, 2), ("up", 5, 4, 1), ("up", 5, 5, 3)]
 
 
+def test_market_index(spark):
+    rows = [(1, "2021-01-04", 10.0), (2, "2021-01-04", 10.0), (3, "2021-01-04", 10.0), (None, "2021-01-04", 1.0)]
+    # One doubles, one falls by half, one stays; then one moves alone, after a bar without price.
+    rows += [(1, "2021-01-05", 20.0), (2, "2021-01-05", 5.0), (3, "2021-01-05", 10.0), (1, "2021-01-06", 0.0), (1, "2021-01-07", 10.0)]
+    found = sorted(tuple(row) for row in movements.market_index(bars(spark, rows), companies(spark, 1, 2, 3)).collect())
+    assert [(row[0], row[1].day, *row[4:]) for row in found] == [("paris", 5, 1, 1), ("paris", 7, 0, 1)]
+    assert [x for row in found for x in row[2:4]] == pytest.approx([1 / 6, 700 / 6, -0.5, 350 / 6])
+
+
 def test_volume_kind(spark):
     rows = [
         ("compA", "2021-01-04 09:00:00", "A", "N", "1", 5), ("compA", "2021-01-04 10:00:00", "A", "N", "1", 9),

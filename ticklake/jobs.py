@@ -120,6 +120,10 @@ def top_movers(spark: SparkSession, folder: str) -> DataFrame:
     return movements.top_movers(*_traded_bars_and_companies(spark, folder))
 
 
+def market_index(spark: SparkSession, folder: str) -> DataFrame:
+    return movements.market_index(*_traded_bars_and_companies(spark, folder))
+
+
 def volume_kind(spark: SparkSession, folder: str) -> DataFrame:
     return movements.volume_kind(read_snapshots(spark, folder))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.markets import market_alias
+from ticklake.operators.quality import SYMBOL_PATTERN
 
 
 def yearly_performance(bars: DataFrame, companies: DataFrame) -> DataFrame:
@@ -46,6 +47,25 @@ def top_movers(bars: DataFrame, companies: DataFrame, most: int = 5) -> DataFram
     return ranked.select("alias", "date", "direction", "rank", "cid", "name", "close", "change")
 
 
+def market_index(bars: DataFrame, companies: DataFrame) -> DataFrame:
+    """Daily index of each market, with the number of companies that rose and fell.
+
+    A day's change is the mean of its companies' changes against their bar before, each weighing the same; the level
+    starts from 100. Companies with a malformed symbol take no part. Only the daily means, a row for each market and
+    day, meet in one window.
+    """
+    series = Window.partitionBy("cid").orderBy("date")
+    priced = bars.where(F.col("cid").isNotNull() & (F.col("close") > 0) & F.col("symbol").rlike(SYMBOL_PATTERN)).select("cid", "date", "close")
+    moved = priced.withColumn("change", F.col("close") / F.lag("close").over(series) - 1).where("change IS NOT NULL")
+    listed = companies.select(F.col("id").alias("cid"), market_alias(F.col("mid")).alias("alias")).where("alias IS NOT NULL")
+    days = moved.join(listed, "cid").groupBy("alias", "date").agg(
+        F.avg("change").alias("change"), F.count_if(F.col("change") > 0).alias("risers"), F.count_if(F.col("change") < 0).alias("fallers")
+    )
+    market = Window.partitionBy("alias").orderBy("date")
+    level = 100 * F.exp(F.sum(F.log1p("change")).over(market))
+    return days.select("alias", "date", "change", level.alias("level"), "risers", "fallers")
+
+
 def volume_kind(quotes: DataFrame) -> DataFrame:
     """Per feed, how often a symbol's volume falls from one snapshot to the next of the same day.
 
