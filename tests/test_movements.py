@@ -1,14 +1,15 @@
 """Reports over bars and quotes, and the cleaning, against rows worked out by hand. All data is made up."""
 
 import math
-from datetime import date
+import random
+from datetime import date, timedelta
 
 import pytest
 
 from tests.helpers import quotes
 from ticklake import schemas
 from ticklake.operators import companies as company_ops
-from ticklake.operators import movements
+from ticklake.operators import indicators, movements
 from ticklake.plans.warehouse import Warehouse
 
 
@@ -55,6 +56,29 @@ def test_market_index(spark):
     assert [x for row in found for x in row[2:4]] == pytest.approx([1 / 6, 700 / 6, -0.5, 350 / 6])
 
 
+def test_backtest_bands(spark):
+    """Trades equal those of a walk over each company's days."""
+    rng = random.Random(3)
+    rows, expected = [], []
+    for cid in range(1, 9):
+        held = None
+        for day in range(60):
+            when, close = date(2021, 1, 1) + timedelta(day), float(rng.choice([0, 5, 8, 10, 12, 15]))
+            low, high = (None, None) if day < 9 else (8.0, 12.0)
+            rows.append((cid, when, close, low, high))
+            if low is None or not close:
+                continue
+            if held is None and close < low:
+                held = when, close
+            elif held and close > high:
+                expected.append((cid, *held, when, close, close / held[1] - 1))
+                held = None
+        if held:
+            expected.append((cid, *held, None, None, None))
+    bands = spark.createDataFrame(rows, "cid long, date date, close double, lower_band double, upper_band double")
+    assert sorted(map(tuple, indicators.backtest_bands(bands).collect()), key=lambda row: row[:2]) == expected
+
+
 def test_volume_kind(spark):
     rows = [
         ("compA", "2021-01-04 09:00:00", "A", "N", "1", 5), ("compA", "2021-01-04 10:00:00", "A", "N", "1", 9),

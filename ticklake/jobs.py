@@ -227,6 +227,10 @@ def bollinger_bands(spark: SparkSession, folder: str) -> DataFrame:
     return indicators.bollinger_bands(_company_bars(spark, folder))
 
 
+def backtest_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.backtest_bands(bollinger_bands(spark, folder))
+
+
 def _quotes_of(spark: SparkSession, folder: str, chosen: DataFrame) -> DataFrame:
     """Quotes of the chosen companies only, picked before rows meet their files."""
     rows = tables.snapshot_quotes(spark, folder).join(chosen.select("symbol"), "symbol", "left_semi")

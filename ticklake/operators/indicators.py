@@ -45,3 +45,22 @@ def bollinger_bands(
         .withColumn("lower_band", F.col("middle_band") - F.lit(width) * F.col("_dev"))
         .drop("_dev")
     )
+
+
+def backtest_bands(bands: DataFrame) -> DataFrame:
+    """Trades of each company under the rule: buy below the lower band, sell at the first close above the upper one.
+
+    `bands` is the result of `bollinger_bands`. A close has to pass a band by more than a billionth of itself. Of the
+    closes outside the bands, one trades if the close outside before it was on the other side, so a company never holds
+    two positions. A buy without a later sale has NULL for the sale and the gain; a first sale without a buy is none.
+    """
+    series = Window.partitionBy("cid").orderBy("date")
+    margin = F.col("close") * 1e-9
+    side = F.when(F.col("lower_band") - F.col("close") > margin, "buy").when(F.col("close") - F.col("upper_band") > margin, "sell")
+    outside = bands.where("close > 0").select("cid", "date", "close", side.alias("side")).where("side IS NOT NULL")
+    turns = outside.withColumn("before", F.lag("side").over(series)).where("before IS NULL OR before <> side")
+    sales = turns.withColumns({"sell_date": F.lead("date").over(series), "sell_price": F.lead("close").over(series)})
+    return sales.where("side = 'buy'").select(
+        "cid", F.col("date").alias("buy_date"), F.col("close").alias("buy_price"), "sell_date", "sell_price",
+        (F.col("sell_price") / F.col("close") - 1).alias("gain"),
+    )
