@@ -23,13 +23,14 @@ def tick_stream(landed: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def start_tick_sink(ticks: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Appends ticks to a Parquet table, partitioned by day.
+    """Appends ticks to a Parquet table, partitioned by day; a micro-batch adds one file to each of its days.
 
     The file sink's commit log and the checkpoint make the output
     exactly-once: a restarted query neither loses nor repeats a file.
     """
     writer = (
         ticks.withColumn("day", F.to_date("ts"))
+        .repartition("day")
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
