@@ -47,3 +47,14 @@ def test_junk_is_told_from_prose(spark, tmp_path):
 def test_without_labels(spark, tmp_path):
     write(spark, tmp_path, ["word " + " ".join(map(str, range(20))), "short"], [])
     assert {row.doc_id: row.kept for row in rules.document_quality(spark, str(tmp_path)).collect()} == {0: True, 1: False}
+
+
+def test_forest_counts_every_good_row(spark):
+    rows = [(100 + i % 7, 500 + i, i % 3, 0, 0, 1 + i % 5) for i in range(12_000)]
+    good = spark.createDataFrame(rows, ", ".join(f"{name} long" for name in rules.STATISTICS)).repartition(3)
+    forest = rules.grow_forest(good, trees=3, depth=2)
+    known = rules.features(np.array(rows))
+    for tree, leaves in enumerate(forest.leaves(known)):
+        steps = {0: 0} | {forest.child[tree, node] + side: 1 + (node > 0) for node in range(3) if forest.child[tree, node] for side in (0, 1)}
+        for leaf, size in Counter(leaves.tolist()).items():
+            assert np.isclose(forest.length[tree, leaf], steps[leaf] + rules.usual_length(size))

@@ -1,10 +1,11 @@
 """Quality rules: counts that tell junk from prose, and an isolation forest over them.
 
 Every text gets rule statistics (words, symbols, repeated lines and passages).
-An isolation forest is grown on the statistics of labelled good documents; junk
+An isolation forest is grown on the statistics of all labelled good documents; junk
 lies apart from them, so random splits isolate it after few steps. The path
-length below which a document is dropped is the one that best separates the
-labelled good from the labelled bad rows.
+length below which a document is dropped is the one that best separates all
+labelled good from all labelled bad rows. Both are fitted in Spark, from a few
+numbers for each node of the trees and for each path length.
 
 Null and empty texts have no words and fail the base rules. Without labelled
 rows of both kinds the forest drops nothing.
@@ -12,6 +13,7 @@ rows of both kinds the forest drops nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticklake.llm.samples import sample_labels
+from ticklake.llm.samples import one_label_each
 from ticklake.llm.texts import SEPARATOR, SHINGLE, octets, read_table, runs, shingles, span_hashes
 from ticklake.session import scratch_path
 
@@ -32,6 +34,7 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
+FEATURES = 4
 
 
 def count_repeats(windows: np.ndarray) -> int:
@@ -78,15 +81,21 @@ class IsolationForest:
     child: np.ndarray
     length: np.ndarray
 
-    def path_lengths(self, rows: np.ndarray) -> np.ndarray:
-        """Mean path length of each row; short ones are anomalies."""
-        total, every = np.zeros(len(rows)), np.arange(len(rows))
-        for feature, cut, child, length in zip(self.feature, self.cut, self.child, self.length, strict=True):
+    def leaves(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the leaf that each row falls into."""
+        every = np.arange(len(rows))
+        for feature, cut, child in zip(self.feature, self.cut, self.child, strict=True):
             node = np.zeros(len(rows), np.int64)
             while (inner := child[node] > 0).any():
                 node = np.where(inner, child[node] + (rows[every, feature[node]] >= cut[node]), node)
+            yield node
+
+    def path_lengths(self, rows: np.ndarray) -> np.ndarray:
+        """Mean path length of each row, to a thousandth; short ones are anomalies."""
+        total = np.zeros(len(rows))
+        for length, node in zip(self.length, self.leaves(rows), strict=True):
             total += length[node]
-        return total / max(1, len(self.feature))
+        return np.round(total / len(self.length), 3)
 
 
 def usual_length(rows: int) -> float:
@@ -94,46 +103,66 @@ def usual_length(rows: int) -> float:
     return 2 * (np.log(rows - 1) + np.euler_gamma) - 2 * (rows - 1) / rows if rows > 1 else 0.0
 
 
-def grow_forest(rows: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 7) -> IsolationForest:
-    """Trees of random splits, each over a random sample of the rows.
+def leaf_ranges(good: DataFrame, forest: IsolationForest, fresh: np.ndarray) -> list[tuple]:
+    """Rows, and smallest and largest features, of the leaves from number `fresh` of each tree on (tree, node, ...)."""
+    lows, highs = ([f"{end}{i}" for i in range(FEATURES)] for end in ("low", "high"))
+
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = features(np.stack([column.to_numpy() for column in batch.columns], axis=1))
+            found = []
+            for tree, node in enumerate(forest.leaves(rows)):
+                order = np.argsort(node)
+                order = order[np.searchsorted(node[order], fresh[tree]) :]
+                if len(order):
+                    nodes, starts, sizes = np.unique(node[order], return_index=True, return_counts=True)
+                    ends = [end.reduceat(rows[order], starts) for end in (np.minimum, np.maximum)]
+                    found.append(np.column_stack([np.full(len(nodes), tree), nodes, sizes, *ends]))
+            if found:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(found).T)), ["tree", "node", "size", *lows, *highs])
+
+    kind = ", ".join(f"{name} double" for name in ("tree", "node", "size", *lows, *highs))
+    parts = good.select(*STATISTICS).mapInArrow(ranges, kind).groupBy("tree", "node")
+    return sorted(map(tuple, parts.agg(F.sum("size"), *map(F.min, lows), *map(F.max, highs)).collect()))
 
-    Cuts fall in the sample's range widened by a quarter on each side, so a row
+
+def grow_forest(good: DataFrame, trees: int = 100, depth: int = 8, seed: int = 7) -> IsolationForest:
+    """Trees of random splits over all rows of `good`, grown level by level.
+
+    Cuts fall in the range of a node's rows, widened on each side by a quarter of the range of all rows, so a row
     beyond everything seen is split off early.
     """
     rng = np.random.default_rng(seed)
-    depth_limit = int(np.ceil(np.log2(sample)))
-    nodes = np.zeros((4, trees, 2 ** (depth_limit + 1)))
-    spans = np.maximum(np.ptp(rows, axis=0), 1e-3) / 4
-    for tree in range(trees):
-        used = 1
-        todo = [(0, rows[rng.permutation(len(rows))[:sample]], 0)]
-        while todo:
-            node, own, depth = todo.pop()
-            if depth == depth_limit or len(own) <= 1:
-                nodes[3, tree, node] = depth + usual_length(len(own))
-                continue
-            feature = rng.integers(rows.shape[1])
-            low, high = own[:, feature].min() - spans[feature], own[:, feature].max() + spans[feature]
-            cut = rng.uniform(low, high)
-            nodes[:3, tree, node] = feature, cut, used
-            above = own[:, feature] >= cut
-            todo += [(used, own[~above], depth + 1), (used + 1, own[above], depth + 1)]
-            used += 2
-    return IsolationForest(nodes[0].astype(int), nodes[1], nodes[2].astype(int), nodes[3])
-
-
-def best_threshold(lengths: np.ndarray, good: np.ndarray) -> float:
-    """The path length that keeps most good and drops most bad rows; 0 if either kind is missing."""
-    if good.all() or not good.any():
+    feature, child = np.zeros((2, trees, 2 ** (depth + 1)), np.int64)
+    cut, length = np.zeros((2, trees, 2 ** (depth + 1)))
+    forest = IsolationForest(feature, cut, child, length)
+    used, fresh, margin = np.ones(trees, np.int64), np.zeros(trees, np.int64), None
+    for level in range(depth + 1):
+        leaves = leaf_ranges(good, forest, fresh)
+        fresh = used.copy()
+        for tree, node, size, *ends in leaves:
+            tree, node, (low, high) = int(tree), int(node), np.reshape(ends, (2, FEATURES))
+            margin = np.maximum(high - low, 1e-3) / 4 if margin is None else margin
+            length[tree, node] = level + usual_length(size)
+            if level < depth and size > 1:
+                by, at = rng.integers(FEATURES), used[tree]
+                feature[tree, node], child[tree, node] = by, at
+                cut[tree, node] = rng.uniform(low[by] - margin[by], high[by] + margin[by])
+                length[tree, at : at + 2] = level + 1
+                used[tree] += 2
+    return forest
+
+
+def best_threshold(lengths: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """The path length that keeps most good and drops most bad rows; 0 if either kind is missing.
+
+    `lengths` ascend; `good` and `bad` count the rows of each length.
+    """
+    if not good.sum() or not bad.sum():
         return 0.0
-    order = np.argsort(lengths)
-    lengths, good = lengths[order], good[order]
-    gain = np.cumsum(np.where(good, -1 / good.sum(), 1 / (~good).sum()))
-    gain[:-1][lengths[1:] == lengths[:-1]] = -np.inf
+    gain = np.cumsum(bad / bad.sum() - good / good.sum())
     at = int(np.argmax(gain))
-    if gain[at] <= 0:
-        return 0.0
-    return float(lengths[at : at + 2].mean())
+    return float(lengths[at : at + 2].mean()) if gain[at] > 0 else 0.0
 
 
 def failed_base(n_words: Column, n_repeat_words: Column) -> Column:
@@ -141,24 +170,27 @@ def failed_base(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
 
 
-def judge(statistics: DataFrame, labels: DataFrame, per_class: int = 5000) -> DataFrame:
+def judge(statistics: DataFrame, labels: DataFrame) -> DataFrame:
     """Adds `base_failed`, `path_length` and `kept` to a table of `doc_id` and rule statistics.
 
-    `labels` holds `doc_id` and `quality` (1 good, 0 bad); at most about
-    `per_class` rows of each kind fit the forest and its threshold.
+    `labels` holds `doc_id` and `quality` (1 good, 0 bad). Every labelled document that passes the base rules counts,
+    for the forest as for its threshold.
     """
+    spark = statistics.sparkSession
     judged = statistics.withColumn("base_failed", failed_base(F.col("n_words"), F.col("n_repeat_words")))
-    chosen = sample_labels(labels, "quality", per_class).select("doc_id", "quality")
-    rows = judged.where("NOT base_failed").join(F.broadcast(chosen), "doc_id").select(*STATISTICS, "quality").toPandas()
-    known, good = features(rows[STATISTICS].to_numpy(np.int64)), rows["quality"].to_numpy(bool)
-    forest = grow_forest(known[good]) if good.any() else None
-    threshold = best_threshold(forest.path_lengths(known), good) if forest else 0.0
+    path = scratch_path(spark, "labelled-statistics")
+    known = judged.where("NOT base_failed").join(one_label_each(labels, "quality"), "doc_id")
+    known.select(*STATISTICS, (F.col("quality") != 0).alias("good")).write.parquet(path)
+    known = spark.read.parquet(path)
+    forest = grow_forest(known.where("good"))
 
     @F.arrow_udf("double")
     def path_length(*columns: pa.Array) -> pa.Array:
-        rows = features(np.stack([column.to_numpy(zero_copy_only=False) for column in columns], axis=1))
-        return pa.array(forest.path_lengths(rows) if forest else np.zeros(len(rows)))
+        return pa.array(forest.path_lengths(features(np.stack([column.to_numpy(zero_copy_only=False) for column in columns], axis=1))))
 
+    # Lengths are rounded, so there are some ten thousand of them at most.
+    by_length = known.groupBy(path_length(*STATISTICS).alias("length")).agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    threshold = best_threshold(*by_length.orderBy("length").toPandas().to_numpy(float).T)
     return judged.withColumn("path_length", path_length(*STATISTICS)).withColumn(
         "kept", ~F.col("base_failed") & (F.col("path_length") >= threshold)
     )

@@ -28,7 +28,11 @@ def share_per_class(rows: DataFrame, label: str, key: str, per_class: int) -> Da
     return known.where(chosen).withColumn("weight", 1 / share)
 
 
+def one_label_each(labels: DataFrame, label: str) -> DataFrame:
+    """`doc_id` and label; a document labelled more than once has its largest label."""
+    return labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias(label))
+
+
 def sample_labels(labels: DataFrame, label: str, per_class: int) -> DataFrame:
-    """`doc_id`, label and weight of a bounded sample; a document labelled more than once has its largest label."""
-    once = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias(label))
-    return share_per_class(once, label, "doc_id", per_class)
+    """`doc_id`, label and weight of a bounded sample of `one_label_each`."""
+    return share_per_class(one_label_each(labels, label), label, "doc_id", per_class)
