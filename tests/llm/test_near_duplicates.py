@@ -170,3 +170,10 @@ def test_chain_of_labels(spark):
 
 def test_empty_table(spark):
     assert near.keep_one(table(spark, [])).collect() == []
+
+
+def test_a_text_meets_its_greatest_hub_first(spark):
+    rows = [(bucket, f"t{i}", f"t{i}", 100 + i, 50) for i in range(40) for bucket in range(i % 7, 24)]
+    members = spark.createDataFrame(rows, "bucket long, text_id string, label string, reach long, n_passages long")
+    met = near.greatest_hubs(near.hub_pairs(members)).collect()
+    assert sorted(map(tuple, met)) == sorted((f"t{i}", "t39") for i in range(39))

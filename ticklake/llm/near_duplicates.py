@@ -9,9 +9,11 @@ words of both texts, measured by the longer one, the texts are linked. So a word
 changed here and there costs that word only, not the five passages around it.
 Classes are connected texts.
 
-Equal texts are one class from the start and are compared once. Within a bucket
-of candidates, texts are first compared with a hub, the text that shares most
-buckets with others. Where a bucket's texts are still in several classes, all
+Equal texts are one class from the start and are compared once. The hub of a bucket
+of candidates is the text that shares most buckets with others. Texts are first
+compared with the greatest hub of their buckets, then with those of the other buckets
+that are still of another class, so a large class costs one comparison for each of its
+texts. Where a bucket's texts are still in several classes, all
 its pairs of different classes are then compared, each pair in one bucket only,
 so that every two similar texts of a bucket end in one class. Two texts that share 40% of all their
 passages, about the least that similar texts do, meet with a chance of 0.98.
@@ -137,7 +139,7 @@ def connect(links: DataFrame) -> DataFrame:
 
 
 def hub_pairs(members: DataFrame) -> DataFrame:
-    """Pairs of a text and the hub of a bucket (text_id, hub), if of different classes and similar length.
+    """Pairs of a text and the hub of a bucket (text_id, hub, reach), if of different classes and similar length.
 
     `members` holds a row for each bucket and text, with the text's `label`, `reach` and `n_passages`.
     """
@@ -146,7 +148,13 @@ def hub_pairs(members: DataFrame) -> DataFrame:
     words, hub_words = (F.col(name) + F.lit(SHINGLE - 1) for name in ("n_passages", "best.n_passages"))
     alike = F.least(words, hub_words) >= SIMILARITY * F.greatest(words, hub_words)
     pairs = members.join(hubs, "bucket").where(F.col("label") != F.col("best.label")).where(alike)
-    return pairs.select("text_id", F.col("best.text_id").alias("hub")).distinct()
+    return pairs.select("text_id", F.col("best.text_id").alias("hub"), "best.reach").distinct()
+
+
+def greatest_hubs(pairs: DataFrame) -> DataFrame:
+    """Of each text's pairs the one with the hub of greatest reach."""
+    best = pairs.groupBy("text_id").agg(F.max(F.struct("reach", "hub")).alias("best"))
+    return best.select("text_id", "best.hub")
 
 
 def check_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -277,12 +285,18 @@ def classes(documents: DataFrame) -> DataFrame:
     first_copies(texts, distinct.join(reach, "text_id")).select("text_id", "text").write.parquet(f"{path}/texts")
     candidates = spark.read.parquet(f"{path}/texts")
 
-    check_pairs(hub_pairs(members.withColumn("label", F.col("text_id"))), candidates).write.parquet(f"{path}/links/turn=1")
-    labels = connect(spark.read.parquet(f"{path}/links/turn=1"))
-    labelled = members.join(labels, "text_id", "left").withColumn("label", F.coalesce("label", "text_id"))
+    def labelled() -> DataFrame:
+        labels = connect(spark.read.parquet(f"{path}/links"))
+        return members.join(labels, "text_id", "left").withColumn("label", F.coalesce("label", "text_id"))
+
+    greatest_hubs(hub_pairs(members.withColumn("label", F.col("text_id")))).write.parquet(f"{path}/pairs")
+    first = spark.read.parquet(f"{path}/pairs")
+    check_pairs(first, candidates).write.parquet(f"{path}/links/turn=1")
+    others = hub_pairs(labelled()).join(first, ["text_id", "hub"], "left_anti")
+    check_pairs(others, candidates).write.parquet(f"{path}/links/turn=2")
     sketched = distinct.select("text_id", "sketch.sketches")
-    blocks = open_blocks(labelled).join(sketched, "text_id").join(candidates, "text_id").groupBy("bucket", "one", "other")
-    blocks.applyInArrow(block_links, "text_id string, hub string").write.parquet(f"{path}/links/turn=2")
+    blocks = open_blocks(labelled()).join(sketched, "text_id").join(candidates, "text_id").groupBy("bucket", "one", "other")
+    blocks.applyInArrow(block_links, "text_id string, hub string").write.parquet(f"{path}/links/turn=3")
     labels = connect(spark.read.parquet(f"{path}/links"))
     return distinct.join(labels, "text_id", "left").select("text_id", "first_id", F.coalesce("label", "text_id").alias("label"))
 
