@@ -35,7 +35,7 @@ def with_own_columns(stage: Stage) -> Stage:
         if not own:
             return stage(spark, docs, sf_dir)
         found = stage(spark, docs.select(*COLUMNS, F.struct(*own).alias("_own")), sf_dir)
-        names = [name for name in found.schema["_own"].dataType.names if name not in found.columns]
+        names = [name for name in found.schema["_own"].dataType.names if name == "_own" or name not in found.columns]
         return found.select(*[name for name in found.columns if name != "_own"], *[F.col("_own")[name].alias(name) for name in names])
 
     return packed

@@ -9,7 +9,7 @@ the fact rows join the small filtered dimension.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.markets import market_alias
@@ -105,3 +105,14 @@ def price_history(
 def order_series(df: DataFrame) -> DataFrame:
     """Orders a result by name, date and company, as the last step of a query."""
     return df.orderBy("name", "date", "cid")
+
+
+def sql_query(spark: SparkSession, tables: dict[str, DataFrame], query: str, args: dict | None = None) -> DataFrame:
+    """Runs ad-hoc Spark SQL over the given tables, which become views of their session.
+
+    Named parameters (`:name`) are bound, never pasted into the text. Errors are raised. Commands run at once, so
+    this is for trusted callers.
+    """
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    return spark.sql(query, args=args or {})
