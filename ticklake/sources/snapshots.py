@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.session import checkpoint_dir
+from ticklake.sources.manifest import with_parsed_path
+
 QUOTE_COLUMNS = ["path", "feed", "ts", "dir_year", "index_symbol", "symbol", "name", "last", "volume"]
 
+# So many paths at most are looked up in the memory of each task.
+LOOKUP_PATHS = 200_000
+
 
 def read_snapshots(manifest: DataFrame, rows: DataFrame) -> DataFrame:
     """Decoded snapshot rows of the manifest's files, each stamped with feed, ts and dir_year.
@@ -26,6 +32,36 @@ def read_snapshots(manifest: DataFrame, rows: DataFrame) -> DataFrame:
     return joined.select(*QUOTE_COLUMNS)
 
 
+def stamp_snapshots(manifest: DataFrame, rows: DataFrame) -> DataFrame:
+    """The quotes of `read_snapshots`, nearly all without moving a row: for loads, which read every quote.
+
+    A row's path holds all that its file stamps on it; only whether the file is listed must be looked up. So paths
+    are compared first, once a file, and the rows then lose those of the few files that aren't in the manifest. Only
+    rows of days with too many such files, or with files listed twice, are joined to the manifest.
+    """
+    checkpoint_dir(rows.sparkSession)
+    # The days are few: bounded by the calendar.
+    days = [row.day for row in manifest.select("day").distinct().collect()]
+    day = F.to_date("ts")
+    stamped = with_parsed_path(rows).where(day.isin(days))
+    listed = manifest.groupBy("path").agg(F.count("*").alias("_times"))
+    found = stamped.groupBy("path").agg(F.min(day).alias("_day")).join(listed, "path", "left")
+    odd = found.where(F.coalesce("_times", F.lit(0)) != 1).checkpoint(eager=True)
+    looked_up, joined, paths = [], [], 0
+    for row in odd.groupBy("_day").agg(F.count("*").alias("size"), F.count("_times").alias("twice")).orderBy("size").collect():
+        paths += row["size"]
+        (joined if row["twice"] or paths > LOOKUP_PATHS else looked_up).append(row["_day"])
+    quotes = stamped
+    if looked_up:
+        unlisted = odd.where(F.col("_day").isin(looked_up)).select("path")
+        quotes = quotes.join(F.broadcast(unlisted), "path", "left_anti")
+    quotes = quotes.select(*QUOTE_COLUMNS)
+    if joined:
+        moved = stamped.where(day.isin(joined)).join(manifest.select("path"), "path").select(*QUOTE_COLUMNS)
+        quotes = quotes.where(~day.isin(joined)).unionByName(moved)
+    return quotes
+
+
 def union_feeds(frames) -> DataFrame:
     """Bag union of quote tables by column name; a column missing from one side becomes NULL.
 
