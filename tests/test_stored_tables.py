@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from ticklake import schemas
+from ticklake.operators.cleaning import without_repeats
 from ticklake.plans import dashboard, warehouse
 from ticklake.plans.warehouse import Warehouse
 
@@ -91,3 +92,12 @@ def test_reports_read_the_stored_tables(spark, tmp_path):
         seconds = {row.phase: row.seconds for row in timings if row.run == run}
         assert set(seconds) == {"companies", "stocks", "daystocks", "file_done", "total"}
         assert 0 < min(seconds.values()) and max(seconds.values()) == seconds["total"]
+
+
+def test_repeats_are_found_without_sorting(spark):
+    kind = "ts timestamp_ntz, symbol string, clean_name string, price double, volume long, drop_reason string"
+    row = (datetime(2021, 1, 4, 9), "1rPAA", "ALPHA", 10.0, 5)
+    judged = spark.createDataFrame([(*row, None), (*row, None), (*row, "bad_price"), (*row[:4], 6, None)], kind)
+    kept = without_repeats(judged)
+    assert sorted(found.volume for found in kept.collect()) == [5, 6]
+    assert "Sort" not in kept._jdf.queryExecution().executedPlan().toString()
