@@ -101,3 +101,10 @@ def test_repeats_are_found_without_sorting(spark):
     kept = without_repeats(judged)
     assert sorted(found.volume for found in kept.collect()) == [5, 6]
     assert "Sort" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_later_loads_list_only_newly_landed_files(spark, tmp_path, monkeypatch):
+    listed = []
+    monkeypatch.setattr(warehouse, "incremental_load", lambda files, *_: listed.append(files.count()))
+    warehouse.load_by_landing_year(*inputs(spark, YEARS), str(tmp_path))
+    assert listed == [3, 2]
