@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.session import checkpoint_dir
+from ticklake.session import checkpoint_dir, shuffle_tasks
 from ticklake.sources.manifest import with_parsed_path
 
 QUOTE_COLUMNS = ["path", "feed", "ts", "dir_year", "index_symbol", "symbol", "name", "last", "volume"]
 
 # So many paths at most are looked up in the memory of each task.
 LOOKUP_PATHS = 200_000
+# So many paths or so each task compares.
+PATHS_PER_TASK = 500_000
 
 
 def read_snapshots(manifest: DataFrame, rows: DataFrame) -> DataFrame:
@@ -41,14 +43,19 @@ def stamp_snapshots(manifest: DataFrame, rows: DataFrame) -> DataFrame:
     """
     checkpoint_dir(rows.sparkSession)
     # The days are few: bounded by the calendar.
-    days = [row.day for row in manifest.select("day").distinct().collect()]
+    sizes = manifest.groupBy("day").count().collect()
+    days = [row.day for row in sizes]
     day = F.to_date("ts")
     stamped = with_parsed_path(rows).where(day.isin(days))
-    listed = manifest.groupBy("path").agg(F.count("*").alias("_times"))
-    found = stamped.groupBy("path").agg(F.min(day).alias("_day")).join(listed, "path", "left")
-    odd = found.where(F.coalesce("_times", F.lit(0)) != 1).checkpoint(eager=True)
+    # One aggregate over both sides: a join would sort all paths.
+    both = stamped.select("path", day.alias("_day"), F.lit(0).alias("_listed")).unionByName(
+        manifest.select("path", F.col("day").alias("_day"), F.lit(1).alias("_listed"))
+    )
+    found = both.groupBy("path").agg(F.min("_day").alias("_day"), F.sum("_listed").alias("_times"), F.count_if(F.col("_listed") == 0).alias("_rows"))
+    with shuffle_tasks(rows.sparkSession, sum(row["count"] for row in sizes) // PATHS_PER_TASK):
+        odd = found.where((F.col("_rows") > 0) & (F.col("_times") != 1)).checkpoint(eager=True)
     looked_up, joined, paths = [], [], 0
-    for row in odd.groupBy("_day").agg(F.count("*").alias("size"), F.count("_times").alias("twice")).orderBy("size").collect():
+    for row in odd.groupBy("_day").agg(F.count("*").alias("size"), F.max("_times").alias("twice")).orderBy("size").collect():
         paths += row["size"]
         (joined if row["twice"] or paths > LOOKUP_PATHS else looked_up).append(row["_day"])
     quotes = stamped
