@@ -1,5 +1,6 @@
 """Loads in steps, merges and reports over one stored warehouse. All quotes are made up."""
 
+import re
 from datetime import datetime
 
 from ticklake import schemas
@@ -108,3 +109,13 @@ def test_later_loads_list_only_newly_landed_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warehouse, "incremental_load", lambda files, *_: listed.append(files.count()))
     warehouse.load_by_landing_year(*inputs(spark, YEARS), str(tmp_path))
     assert listed == [3, 2]
+
+
+def test_tasks_grow_with_the_quotes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "ROWS_PER_TASK", 1)
+    wh = Warehouse(spark, str(tmp_path))
+    files, rows = inputs(spark, YEARS)
+    wh.write_quotes(warehouse.stamp_snapshots(warehouse.snapshot_manifest(files), rows), 1)
+    plan = wh.quotes(1).groupBy("symbol").count()._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(symbol#\d+, (\d+)", plan)[1] == str(len(YEARS))
+    assert spark.conf.get("spark.sql.shuffle.partitions") != str(len(YEARS))
