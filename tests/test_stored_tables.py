@@ -4,6 +4,7 @@ import re
 from datetime import datetime
 
 from ticklake import schemas
+from ticklake.operators import companies
 from ticklake.operators.cleaning import without_repeats
 from ticklake.plans import dashboard, warehouse
 from ticklake.plans.warehouse import Warehouse
@@ -119,3 +120,14 @@ def test_tasks_grow_with_the_quotes(spark, tmp_path, monkeypatch):
     plan = wh.quotes(1).groupBy("symbol").count()._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(symbol#\d+, (\d+)", plan)[1] == str(len(YEARS))
     assert spark.conf.get("spark.sql.shuffle.partitions") != str(len(YEARS))
+
+
+def test_listings_need_few_quotes(spark, monkeypatch):
+    files, rows = inputs(spark, YEARS)
+    quotes = warehouse.read_snapshots(warehouse.snapshot_manifest(files), rows)
+    found = sorted(map(str, companies.feed_listings(quotes).collect()))
+    latest = companies.latest_in_feed(quotes)
+    assert latest.count() == len({quote[2] for quote in YEARS})
+    assert sorted(map(str, companies.feed_listings(latest).collect())) == found
+    monkeypatch.setattr(companies, "LOOKUP_LISTINGS", 0)
+    assert companies.latest_in_feed(quotes).count() == len(YEARS)

@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from ticklake.functions.feeds import PEA_FEED, feed_rank, quote_key
 from ticklake.functions.markets import market_alias, market_id
 from ticklake.operators.numbering import number_rows
+from ticklake.session import checkpoint_dir
 
 COMPANY_COLUMNS = ["id", "symbol", "name", "mid", "pea"]
 
+# So many listings at most are looked up in the memory of each task, by a number each.
+LOOKUP_LISTINGS = 2_000_000
+
 
 def feed_listings(quotes: DataFrame) -> DataFrame:
     """Latest listing of each symbol within each feed.
@@ -33,6 +37,22 @@ def feed_listings(quotes: DataFrame) -> DataFrame:
     )
 
 
+def latest_in_feed(quotes: DataFrame) -> DataFrame:
+    """The quotes that can be the latest of their symbol and feed, with few others: `feed_listings` of both are equal.
+
+    Latest times are small numbers to gather, where whole listings are many and wide if most symbols are in every task.
+    Quotes are then picked by a hash of symbol, feed and time, looked up in the memory of each task; a quote that only
+    shares its hash comes along. With more than `LOOKUP_LISTINGS` listings all quotes are returned.
+    """
+    checkpoint_dir(quotes.sparkSession)
+    key = F.xxhash64("feed", "symbol", "ts")
+    latest = quotes.where(F.col("symbol").isNotNull()).groupBy("feed", "symbol").agg(F.max("ts").alias("ts"))
+    keys = latest.select(key.alias("_key")).checkpoint(eager=True)
+    if keys.count() > LOOKUP_LISTINGS:
+        return quotes
+    return quotes.join(F.broadcast(keys), key == F.col("_key"), "left_semi")
+
+
 def merge_feeds(listings: DataFrame) -> DataFrame:
     """One listing per symbol, from the highest-ranked feed that kept it."""
     best = (
