@@ -21,16 +21,21 @@ from ticklake.session import scratch_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+# Texts pass to Python workers and back in batches of about this size, held several times on the way.
+BATCH_BYTES = "2m"
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def with_own_columns(stage: Stage) -> Stage:
     """Packs further columns of the documents away while a stage runs, so that none clashes with the stage's own.
 
-    A column that the stage adds to its result replaces one of the same name.
+    A column that the stage adds to its result replaces one of the same name. The session passes texts to Python in
+    batches of BATCH_BYTES from then on, since a stage's result is computed only when it is written.
     """
     @wraps(stage)
     def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
         own = [F.col(f"`{name}`") for name in docs.columns if name not in COLUMNS]
         if not own:
             return stage(spark, docs, sf_dir)

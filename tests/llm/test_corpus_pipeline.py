@@ -1,5 +1,8 @@
 import random
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -54,3 +57,11 @@ def test_very_long_text(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     write(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_texts_pass_to_python_in_small_batches(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 400).alias("text"), F.lit("en").alias("lang"))
+    docs = docs.withColumns({"source": F.lit("a"), "n_chars": F.lit(2000).cast("long")}).coalesce(1)
+    batch_bytes = F.arrow_udf(lambda texts: pa.array([texts.nbytes] * len(texts), pa.int64()), "long")
+    found = corpus_pipeline.redact_personal_data(spark, docs, "").select(batch_bytes("text").alias("size"))
+    assert found.agg(F.max("size")).first()[0] < 3_000_000

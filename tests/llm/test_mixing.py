@@ -61,6 +61,17 @@ def test_overlapping_sources(spark):
     assert used == pytest.approx({"a": 250, "b": 150}, abs=2)
 
 
+def test_documents_are_not_moved(spark, tmp_path):
+    rows = [(i, "w " * (i % 30 + 1), "abc"[i % 3], "x") for i in range(20_000)]
+    write(spark, tmp_path, rows)
+    documents = spark.read.parquet(f"{tmp_path}/documents.parquet").withColumn("size", mixing.word_count(F.col("text")))
+    drawn, _, targets = mixing.mix_by_weight(documents.withColumn("task", F.spark_partition_id()))
+    stayed = drawn.where(F.spark_partition_id() == F.col("task")).count()
+    assert drawn.count() == 20_000 and stayed > 19_900
+    taken = drawn.select("size", F.explode("draws").alias("name")).groupBy("name").agg(F.sum("size").alias("words")).collect()
+    assert {row.name: row.words for row in taken} == pytest.approx(targets, abs=60)
+
+
 def test_empty_table(spark, tmp_path):
     write(spark, tmp_path, [])
     assert mixing.document_mix(spark, str(tmp_path)).collect() == []

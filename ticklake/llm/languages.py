@@ -8,6 +8,7 @@ are `und`, with score 0. So is every text when there is nothing to learn from.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,8 @@ FAMILIES = {
 FAMILY_OF = {language: family for family, languages in FAMILIES.items() for language in languages}
 
 SIZE = 4096
+# So many texts at a time are described, 8 MB of features.
+FEATURE_ROWS = 250
 LETTER = np.zeros(256, bool)
 LETTER[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
 
@@ -55,8 +59,20 @@ def feature_rows(texts: pa.Array) -> np.ndarray:
 
 
 @F.arrow_udf(T.ArrayType(T.DoubleType()))
-def trigram_features(texts: pa.Array) -> pa.Array:
-    return pa.array(list(feature_rows(texts)), pa.list_(pa.float64()))
+def trigram_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The trigrams of each text, a few texts at a time: features take much more memory than texts."""
+    for texts in batches:
+        for start in range(0, len(texts), FEATURE_ROWS):
+            rows = feature_rows(texts[start : start + FEATURE_ROWS])
+            yield pa.ListArray.from_arrays(np.arange(0, rows.size + 1, SIZE, np.int32), rows.ravel())
+
+
+def with_trigrams(sample: DataFrame) -> DataFrame:
+    """`lang` and the vector `features` of texts, without the trigrams that a text lacks: most of them."""
+    dense = sample.select("lang", array_to_vector(trigram_features("text")).alias("dense"))
+    sized = VectorSizeHint(inputCol="dense", size=SIZE, handleInvalid="optimistic").transform(dense)
+    found = VectorAssembler(inputCols=["dense"], outputCol="features").transform(sized)
+    return found.select("lang", F.col("features").alias("features", metadata={}))
 
 
 @dataclass
@@ -92,8 +108,9 @@ def learn(documents: DataFrame, per_language: int = 1500) -> LanguageModel | Non
     """A model of the languages in `lang`, from about `per_language` texts of each; None without any."""
     chosen = share_per_class(documents.where(F.col("text").rlike(r"\p{L}")), "lang", "doc_id", per_language)
     path = scratch_path(documents.sparkSession, "language-features")
-    chosen.select("lang", trigram_features("text").alias("features")).write.parquet(path)
-    sample = documents.sparkSession.read.parquet(path).withColumn("features", array_to_vector("features")).cache()
+    with_trigrams(chosen).write.parquet(path)
+    # Each fit keeps its own copy in memory, so the sample itself isn't cached.
+    sample = documents.sparkSession.read.parquet(path)
     families: dict[str, list[str]] = {}
     for (language,) in sorted(sample.select("lang").distinct().collect()):
         families.setdefault(FAMILY_OF.get(language, language), []).append(language)
@@ -112,7 +129,6 @@ def learn(documents: DataFrame, per_language: int = 1500) -> LanguageModel | Non
     for first, second in (pair for members in families.values() for pair in combinations(members, 2)):
         fitted = LinearSVC(maxIter=25, regParam=1e-4).fit(labelled([[second], [first]]))
         pairs[first, second] = np.append(fitted.coefficients.toArray(), fitted.intercept)
-    sample.unpersist()
     return LanguageModel(families, weights, pairs)
 
 
@@ -124,8 +140,8 @@ def predict_language(documents: DataFrame, model: LanguageModel | None) -> DataF
     def languages(texts: pa.Array, known: pa.Array) -> pa.Array:
         found, sure = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
         rows = np.flatnonzero(known.to_numpy(zero_copy_only=False))
-        for start in range(0, len(rows) if shared.value else 0, 500):
-            part = rows[start : start + 500]
+        for start in range(0, len(rows) if shared.value else 0, FEATURE_ROWS):
+            part = rows[start : start + FEATURE_ROWS]
             found[part], sure[part] = shared.value.predict(feature_rows(texts.take(pa.array(part))))
         return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(sure)], ["lang", "score"])
 

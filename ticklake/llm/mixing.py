@@ -16,6 +16,7 @@ from __future__ import annotations
 from heapq import heappop, heappush
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,9 @@ MOST_USES = 2
 BINS = 4096
 WEIGHTS = (3, 1, 2)
 
+# How many words of a membership pattern each of its sources gets.
+PLAN = pa.schema({"sources": pa.list_(pa.string()), "shares": pa.list_(pa.struct({"source": pa.string(), "words": pa.int64()}))})
+
 
 def word_count(text: Column) -> Column:
     """Runs of characters other than blanks, tabs and line ends; 0 for null."""
@@ -123,31 +127,50 @@ def pattern_sizes(totals: DataFrame) -> dict[tuple, int]:
 def draw(placed: DataFrame, totals: DataFrame, targets: dict[str | None, float]) -> DataFrame:
     """Adds `draws`: the sources for which a document is taken, once for each time.
 
-    Running totals start from those of the hash ranges, so that no pattern's documents meet in one task.
+    Nearly every hash range belongs to the same sources as a whole, which a small lookup tells without moving a
+    document. Only in ranges where a source's share ends do documents need running totals. These start from those of
+    the ranges before, so that no pattern's documents meet in one task.
     """
     routed = route(pattern_sizes(totals), targets)
-    rows = [(list(pattern), shares) for pattern, shares in routed.items()]
-    plan = placed.sparkSession.createDataFrame(rows, "sources array<string>, shares array<struct<source: string, words: long>>")
-    earlier = Window.partitionBy("sources").orderBy("_bin")
-    starts = totals.select(
-        "sources", "_bin", (F.sum("_words").over(earlier) - F.col("_words")).alias("_start"),
-        F.sum("_words").over(Window.partitionBy("sources")).alias("_all"),
-    ).join(F.broadcast(plan), "sources")
-    within = Window.partitionBy("sources", "_bin").orderBy("_order", "size").rowsBetween(Window.unboundedPreceding, 0)
-    middle = F.col("_start") + F.col("_upto") - F.col("size") / 2
+    rows = [{"sources": pattern, "shares": [{"source": name, "words": words} for name, words in shares]} for pattern, shares in routed.items()]
+    # An Arrow table needs no Python workers, which would stay in memory beside those of other steps.
+    plan = placed.sparkSession.createDataFrame(pa.Table.from_pylist(rows, PLAN))
     # Uses follow each other on one line of words; each source owns a stretch of it, and a use belongs to where its middle lies.
     ends = F.transform(F.col("shares"), lambda _, i: F.aggregate(F.slice("shares", 1, i + 1), F.lit(0).cast("long"), lambda a, x: a + x["words"]))
 
-    def owner(use: Column) -> Column:
-        return F.get("shares", F.size(F.filter("_ends", lambda end: end <= use * F.col("_all") + middle)))
+    def owners(place: Column) -> Column:
+        """For each use of what stands at a place, the index of the share that it belongs to."""
+        uses = F.array(*map(F.lit, range(MOST_USES)))
+        return F.transform(uses, lambda use: F.size(F.filter("_ends", lambda end: end <= use * F.col("_all") + place)))
 
-    uses = F.transform(F.array(*map(F.lit, range(MOST_USES))), owner)
-    return (
-        placed.withColumn("_upto", F.sum("size").over(within))
-        .join(starts.withColumn("_ends", ends), ["sources", "_bin"])
-        .withColumn("draws", F.when(F.col("size") > 0, F.transform(F.filter(uses, F.isnotnull), lambda x: x["source"])).otherwise(F.array()))
-        .drop("sources", "shares", "_order", "_bin", "_upto", "_start", "_all", "_ends")
-    )
+    def names(found: Column) -> Column:
+        shares = F.transform(found, lambda at: F.get("shares", at))
+        return F.transform(F.filter(shares, F.isnotnull), lambda x: x["source"])
+
+    order = Window.partitionBy("sources").orderBy("_bin")
+    ranges = totals.select(
+        "sources", "_bin", (F.sum("_words").over(order) - F.col("_words")).alias("_start"), F.sum("_words").over(order).alias("_end"),
+        F.sum("_words").over(Window.partitionBy("sources")).alias("_all"),
+    ).join(F.broadcast(plan), "sources").withColumn("_ends", ends)
+    first, last = owners(F.col("_start")), owners(F.col("_end"))
+    ranges = ranges.withColumn("_whole", F.when(first == last, names(first))).checkpoint()
+
+    # Neighbouring ranges of the same sources are one step, so a pattern has few steps, and few ranges are split.
+    new = (F.row_number().over(order) == 1) | ~F.col("_whole").eqNullSafe(F.lag("_whole").over(order))
+    steps = ranges.select("sources", F.struct("_bin", "_whole").alias("_step"), new.alias("_new")).where("_new")
+    steps = steps.groupBy("sources").agg(F.sort_array(F.collect_list("_step")).alias("_steps"))
+    step = F.element_at(F.filter("_steps", lambda x: x["_bin"] <= F.col("_bin")), -1)
+    whole = placed.join(F.broadcast(steps), "sources").withColumn("_drawn", step["_whole"]).where("_drawn IS NOT NULL")
+
+    split = ranges.where("_whole IS NULL").drop("_whole")
+    bins = [row[0] for row in split.select("_bin").distinct().collect()]
+    within = Window.partitionBy("sources", "_bin").orderBy("_order", "size").rowsBetween(Window.unboundedPreceding, 0)
+    parted = placed.where(F.col("_bin").isin(bins)).join(F.broadcast(split), ["sources", "_bin"]).withColumn("_upto", F.sum("size").over(within))
+    parted = parted.withColumn("_drawn", names(owners(F.col("_start") + F.col("_upto") - F.col("size") / 2)))
+
+    kept = [f"`{name}`" for name in placed.columns if name not in ("sources", "_order", "_bin")]
+    draws = F.when(F.col("size") > 0, F.col("_drawn")).otherwise(F.array()).alias("draws")
+    return whole.select(*kept, draws).unionByName(parted.select(*kept, draws))
 
 
 def mix_by_weight(documents: DataFrame, share: float = 1.5) -> tuple[DataFrame, dict, dict]:
